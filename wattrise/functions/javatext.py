@@ -15,12 +15,16 @@ UDF over the one column, never per row through the JVM bridge.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Magnitudes printed in plain notation: 10^-3 <= |x| < 10^7.
 PLAIN_LOW = 1e-3
 PLAIN_HIGH = 1e7

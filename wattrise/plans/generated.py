@@ -143,3 +143,17 @@ FROM readings r JOIN (SELECT run_id FROM generator_runs WHERE lower(trim(preset,
   ON r.run_id = k.run_id
 GROUP BY ALL
 """
+
+#: Integer ramp readings of valid ramp runs, in DuckDB SQL.
+RAMP_READINGS_SQL = """
+WITH valid AS (
+  SELECT run_id, events, coalesce(houses, 3)::BIGINT AS houses FROM generator_runs
+  WHERE lower(trim(preset, ' \t\n\r')) = 'ramp' AND events >= 0 AND coalesce(houses, 3) > 0
+)
+SELECT run_id, i AS event_index, (i % houses)::INTEGER AS house_id,
+       epoch_ms(1514764800000 + (i // houses + 1) * 1800000) AS ts, (2 * i)::INTEGER AS power
+FROM valid, range(events) AS r(i)
+"""
+
+#: 2-hour ramp averages with house and bounds dropped, in DuckDB SQL.
+RAMP_WINDOW_AVERAGE_VALUES_SQL = f"SELECT run_id, avg_power FROM ({RAMP_WINDOW_AVERAGES_SQL})"

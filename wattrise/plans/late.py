@@ -16,6 +16,7 @@ from wattrise.operators.readings import usable
 from wattrise.operators.windows import size_ms
 from wattrise.session import ensure_utc
 from wattrise.sources.feed import accepted_frames, parse_frames
+from wattrise.plans.feed import FEED_LINE_INGEST_SQL
 from wattrise.sources.tables import read_feed, read_readings
 
 WINDOW_MS = size_ms("6 hours")
@@ -62,3 +63,20 @@ SELECT v.house_id, v.event_ms, v.power, v.ingest_ms
 FROM v JOIN seen USING (ingest_ms)
 WHERE seen.seen_max >= v.event_ms - (((v.event_ms % 21600000) + 21600000) % 21600000) + 21600000
 """
+
+#: Late accepted feeder readings by brute force over earlier arrivals, in DuckDB SQL.
+LATE_FEED_DROPS_SQL_TEMPLATE = """
+WITH v AS ({ingest}), instants AS (
+  SELECT received_ms, max(epoch_ms(ts)) AS tmax FROM v GROUP BY received_ms
+), seen AS (
+  SELECT received_ms,
+         max(tmax) OVER (ORDER BY received_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max
+  FROM instants
+)
+SELECT v.line_id, v.feeder_id, v.received_ms, v.house_id, v.ts, v.power
+FROM v JOIN seen USING (received_ms)
+WHERE seen.seen_max >= epoch_ms(v.ts) - (((epoch_ms(v.ts) % 21600000) + 21600000) % 21600000) + 21600000
+"""
+
+#: Late accepted feeder readings, in DuckDB SQL.
+LATE_FEED_DROPS_SQL = LATE_FEED_DROPS_SQL_TEMPLATE.format(ingest=FEED_LINE_INGEST_SQL)

@@ -110,3 +110,19 @@ FROM steps
 WHERE NOT isnan(a1) AND NOT isnan(a2) AND NOT isnan(a3) AND NOT isnan(avg_power)
   AND 0 < a1 AND a1 < a2 AND a2 < a3 AND a3 < avg_power
 """
+
+#: Usable readings with event time, in DuckDB SQL.
+READING_EVENT_TIMES_SQL = """
+SELECT house_id, epoch_ms(event_ms) AS ts, power FROM meter_readings
+WHERE house_id IS NOT NULL AND event_ms IS NOT NULL AND power IS NOT NULL
+"""
+
+#: Unusable readings with the first reason, in DuckDB SQL.
+READING_QUARANTINE_SQL = """
+SELECT house_id, event_ms, power, ingest_ms,
+       CASE WHEN house_id IS NULL THEN 'null_house_id'
+            WHEN event_ms IS NULL THEN 'null_event_ms'
+            ELSE 'null_power' END AS reason
+FROM meter_readings
+WHERE house_id IS NULL OR event_ms IS NULL OR power IS NULL
+"""
