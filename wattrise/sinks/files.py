@@ -25,3 +25,15 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partitions: in
 def write_text(df: DataFrame, path: str, column: str = "line") -> None:
     """Write one record per line from a string column as a text folder."""
     df.select(column).write.mode("overwrite").text(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a batch write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
