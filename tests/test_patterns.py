@@ -7,6 +7,7 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from helpers import AVERAGES, at, averages_rows
 from wattrise.operators.patterns import rising_alerts
@@ -102,3 +103,62 @@ def test_repeated_rows_match_brute_force(spark, draws):
     )
     assert got == brute_force(rows)
     assert alerts_from_matches(matches).count() == len(got)
+
+
+step_change = st.sampled_from([1.0, 1.0, 2.0, 0.0, -1.0, None, "nan"])
+
+
+def _rising_slots(changes: list) -> list:
+    """Slot values from mostly rising steps, with gaps (None) and NaN readings."""
+    level, slots = 0.0, []
+    for change in changes:
+        if change is None:
+            slots.append(None)
+        elif change == "nan":
+            slots.append(float("nan"))
+        else:
+            level += change
+            slots.append(level)
+    return slots
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(step_change, min_size=0, max_size=16), min_size=1, max_size=3), st.integers(1, 3))
+def test_blocks_of_any_size_give_the_same_alerts(spark, changes, windows):
+    from wattrise.operators.patterns import time_block
+
+    rows = [r for key, c in enumerate(changes) for r in averages_rows(key, _rising_slots(c))]
+    df = spark.createDataFrame(rows, AVERAGES) if rows else spark.createDataFrame([], AVERAGES)
+    whole = sorted(rising_alerts(df, block=F.lit(0)).collect())
+    assert sorted(rising_alerts(df, block=time_block(windows=windows)).collect()) == whole
+    assert sorted(rising_alerts(df).collect()) == whole
+    expected = [(k, s4.replace(tzinfo=None), v) for k, _, s4, v in brute_force(rows)]
+    assert [(r.house_id, r.window_start, r.power) for r in whole] == expected
+
+
+def test_blocks_carry_a_run_across_block_edges(spark):
+    from wattrise.operators.patterns import time_block
+
+    rows = averages_rows(1, [1, 2, None, 3, 4, 5, 0, 1, 2, 3, 4])
+    df = spark.createDataFrame(rows, AVERAGES)
+    got = sorted(r.window_start for r in rising_alerts(df, block=time_block(windows=1)).collect())
+    assert got == [at(6 * s).replace(tzinfo=None) for s in (4, 5, 10)]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(published_row, min_size=0, max_size=40), st.integers(1, 2))
+def test_repeated_rows_across_small_blocks(spark, draws, windows):
+    from wattrise.operators.patterns import repeated_rising_matches, time_block
+
+    rows = []
+    for key, slot, v in draws:
+        start = None if slot is None else at(6 * slot).replace(tzinfo=None)
+        end = at(6 * (slot or 0) + 6).replace(tzinfo=None)
+        rows.append((key, start, end, v))
+    df = spark.createDataFrame(rows, AVERAGES) if rows else spark.createDataFrame([], AVERAGES)
+    usable = df.where("window_start is not null and avg_power is not null")
+    matches = repeated_rising_matches(usable, block=time_block(windows=windows))
+    got = sorted(
+        (r.house_id, r.first_start, r.fourth_start, r.fourth_avg) for r in steps_from_matches(matches).collect()
+    )
+    assert got == brute_force(rows)
