@@ -88,3 +88,30 @@ def test_published_averages_in_any_order(spark, scratch_dir):
     )
     got = sorted(current_alerts(spark.read.parquet(f"{scratch_dir}/changes")).collect())
     assert got == sorted(alerts_from_matches(matches_over_published(df)).collect())
+
+
+def test_live_queries_reach_the_batch_result(spark, scratch_dir):
+    import time
+
+    readings = _readings(spark)
+    folder = stage_replay(spark, readings, f"{scratch_dir}/replay", 3, "ingest_ms")
+    job = f"{scratch_dir}/job"
+    pipeline = WindowAlertPipeline(spark, job)
+    queries = pipeline.start_live(replay_stream(spark, folder, READINGS_SCHEMA), readings_admission(job), "1 second")
+    try:
+        queries[0].processAllAvailable()
+        pipeline.close_windows()
+        expected = sorted(rising_alerts(household_averages(late_readings(readings).where(~F.col("late")))).collect())
+        deadline = time.time() + 180
+        got = []
+        while time.time() < deadline:
+            queries[1].processAllAvailable()
+            queries[2].processAllAvailable()
+            got = sorted(pipeline.alerts().collect())
+            if got == expected:
+                break
+            time.sleep(1)
+        assert got == expected and len(expected) > 0
+    finally:
+        for query in queries:
+            query.stop()

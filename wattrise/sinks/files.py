@@ -37,3 +37,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a batch write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents if missing, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
