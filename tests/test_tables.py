@@ -19,6 +19,7 @@ TABLES = ["meter_readings", "meter_ticks", "window_averages", "feed_lines", "gen
 CHECKS = [
     (readings.household_window_averages, readings.HOUSEHOLD_WINDOW_AVERAGES_SQL),
     (readings.rising_average_alerts, readings.RISING_AVERAGE_ALERTS_SQL),
+    (readings.household_match_steps, readings.HOUSEHOLD_MATCH_STEPS_SQL),
     (readings.reading_event_times, readings.READING_EVENT_TIMES_SQL),
     (readings.reading_quarantine, readings.READING_QUARANTINE_SQL),
     (published.rising_alerts_from_averages, published.RISING_ALERTS_FROM_AVERAGES_SQL),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattrise.functions.layouts import average_line
-from wattrise.operators.patterns import STEP_NAMES, repeated_rising_matches
+from wattrise.operators.patterns import match_steps, repeated_rising_matches
 from wattrise.operators.readings import usable
 from wattrise.session import ensure_utc
 from wattrise.sources.tables import read_averages
@@ -38,11 +38,7 @@ def alerts_from_matches(matches: DataFrame) -> DataFrame:
 
 
 def steps_from_matches(matches: DataFrame) -> DataFrame:
-    cols = ["house_id"]
-    for i, name in enumerate(STEP_NAMES, start=1):
-        step = F.col(f"step_{i}")
-        cols += [step["window_start"].alias(f"{name}_start"), step["avg_power"].alias(f"{name}_avg")]
-    return matches.select(*cols)
+    return match_steps(matches, "house_id")
 
 
 def rising_alerts_from_averages(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:

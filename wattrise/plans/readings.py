@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattrise.operators.patterns import rising_alerts
+from wattrise.operators.patterns import match_steps, rising_alerts, rising_matches
 from wattrise.operators.readings import reading_quarantine as quarantine_rows
 from wattrise.operators.readings import with_event_time
 from wattrise.operators.windows import tumbling_average
@@ -74,6 +74,16 @@ def rising_average_alerts(spark: SparkSession, tables_dir: str, partitions: int
     return alert_job(spark, read_readings(spark, tables_dir), out_dir, partitions)
 
 
+def household_match_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rising match of the main job with all four of its windows.
+
+    The alert keeps only the last window of a match; this lists the whole match
+    (start and average of each step), so an analyst can see the run that fired.
+    """
+    ensure_utc(spark)
+    return match_steps(rising_matches(household_averages(read_readings(spark, tables_dir))), "house_id")
+
+
 #: IEEE mean per household and 6-hour window over usable readings, in DuckDB SQL.
 HOUSEHOLD_WINDOW_AVERAGES_SQL = """
 WITH usable AS (
@@ -126,3 +136,20 @@ SELECT house_id, event_ms, power, ingest_ms,
 FROM meter_readings
 WHERE house_id IS NULL OR event_ms IS NULL OR power IS NULL
 """
+
+#: Every rising match with its four windows over the household averages, in DuckDB SQL.
+HOUSEHOLD_MATCH_STEPS_SQL = f"""
+WITH averages AS ({HOUSEHOLD_WINDOW_AVERAGES_SQL}),
+steps AS (
+  SELECT *,
+         lag(avg_power, 3) OVER w AS a1, lag(avg_power, 2) OVER w AS a2, lag(avg_power, 1) OVER w AS a3,
+         lag(window_start, 3) OVER w AS s1, lag(window_start, 2) OVER w AS s2, lag(window_start, 1) OVER w AS s3
+  FROM averages
+  WINDOW w AS (PARTITION BY house_id ORDER BY window_start)
+)
+SELECT house_id, s1 AS first_start, a1 AS first_avg, s2 AS second_start, a2 AS second_avg,
+       s3 AS third_start, a3 AS third_avg, window_start AS fourth_start, avg_power AS fourth_avg
+FROM steps
+WHERE NOT isnan(a1) AND NOT isnan(a2) AND NOT isnan(a3) AND NOT isnan(avg_power)
+  AND 0 < a1 AND a1 < a2 AND a2 < a3 AND a3 < avg_power
+"""
