@@ -14,12 +14,13 @@ import pytest
 from conftest import data_dir
 from wattrise.plans import feed, generated, late, published, readings, reports, ticks
 
-TABLES = ["meter_readings", "meter_ticks", "window_averages", "feed_lines", "generator_runs"]
+TABLES = ["meter_readings", "meter_ticks", "window_averages", "feed_lines", "generator_runs", "events"]
 
 CHECKS = [
     (readings.household_window_averages, readings.HOUSEHOLD_WINDOW_AVERAGES_SQL),
     (readings.rising_average_alerts, readings.RISING_AVERAGE_ALERTS_SQL),
     (readings.household_match_steps, readings.HOUSEHOLD_MATCH_STEPS_SQL),
+    (readings.events_rising_alerts, readings.EVENTS_RISING_ALERTS_SQL),
     (readings.reading_event_times, readings.READING_EVENT_TIMES_SQL),
     (readings.reading_quarantine, readings.READING_QUARANTINE_SQL),
     (published.rising_alerts_from_averages, published.RISING_ALERTS_FROM_AVERAGES_SQL),

@@ -7,6 +7,7 @@ table from that folder and returns its result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattrise.operators.patterns import match_steps, rising_alerts, rising_matches
 from wattrise.operators.readings import reading_quarantine as quarantine_rows
@@ -74,6 +75,28 @@ def rising_average_alerts(spark: SparkSession, tables_dir: str, partitions: int
     return alert_job(spark, read_readings(spark, tables_dir), out_dir, partitions)
 
 
+def event_readings(events: DataFrame) -> DataFrame:
+    """A generic event log (``user_id, ts, value``) viewed as meter readings.
+
+    The user is the household, the event time its reading time and the value its
+    power; the time column may be a timestamp with or without time zone.
+    """
+    return events.select(
+        F.col("user_id").alias("house_id"),
+        F.unix_millis(F.col("ts").cast("timestamp")).alias("event_ms"),
+        F.col("value").alias("power"),
+        F.lit(0).cast("long").alias("ingest_ms"),
+    )
+
+
+def events_rising_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main job over a generic ``events`` table of per-user values."""
+    ensure_utc(spark)
+    out_dir = scratch_root(spark, "events_rising_alerts")
+    events = spark.read.parquet(f"{tables_dir.rstrip('/')}/events.parquet").select("user_id", "ts", "value")
+    return alert_job(spark, event_readings(events), out_dir)
+
+
 def household_match_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rising match of the main job with all four of its windows.
 
@@ -153,3 +176,22 @@ FROM steps
 WHERE NOT isnan(a1) AND NOT isnan(a2) AND NOT isnan(a3) AND NOT isnan(avg_power)
   AND 0 < a1 AND a1 < a2 AND a2 < a3 AND a3 < avg_power
 """
+
+#: Rising-average alerts over the events table (user as household, value as power), in DuckDB SQL.
+EVENTS_RISING_ALERTS_SQL = """
+WITH averages AS (
+  SELECT user_id AS house_id,
+         time_bucket(INTERVAL 6 HOUR, ts, TIMESTAMP '1970-01-01') AS window_start,
+         fsum(value) / count(value) AS avg_power
+  FROM events
+  WHERE user_id IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL
+  GROUP BY 1, 2
+), steps AS (
+  SELECT *, lag(avg_power, 3) OVER w AS a1, lag(avg_power, 2) OVER w AS a2, lag(avg_power, 1) OVER w AS a3
+  FROM averages WINDOW w AS (PARTITION BY house_id ORDER BY window_start)
+)
+SELECT house_id, avg_power AS power, window_start, window_start + INTERVAL 6 HOUR AS window_end
+FROM steps
+WHERE NOT isnan(a1) AND NOT isnan(a2) AND NOT isnan(a3) AND NOT isnan(avg_power)
+  AND 0 < a1 AND a1 < a2 AND a2 < a3 AND a3 < avg_power
+"""
