@@ -100,3 +100,17 @@ def test_plain_average_columns(spark):
     df = spark.createDataFrame([(1, ms(at(1)), 2.0, 0)], READINGS)
     assert household_averages(df).columns == ["house_id", "window_start", "window_end", "avg_power"]
     assert household_averages(df).where(F.col("avg_power") == 2.0).count() == 1
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.floats(min_value=1e-9, max_value=1e-3, allow_nan=False), min_size=1, max_size=30))
+def test_small_means_are_correctly_rounded(spark, values):
+    got = _mean_of(spark, values)
+    exact = sum(Fraction(v) for v in values) / len(values)
+    assert abs(Fraction(got) - exact) <= Fraction(math.ulp(float(exact)))
+
+
+def test_values_outside_the_exact_range_fall_back(spark):
+    assert _mean_of(spark, [1e15, 1.0]) == (1e15 + 1.0) / 2
+    assert _mean_of(spark, [1e-30, 3e-30]) == 2e-30
+    assert _mean_of(spark, [-2.5, 1.25, -0.0]) == -0.4166666666666667

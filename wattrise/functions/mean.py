@@ -5,13 +5,17 @@ its last bits change with the partition count, and equal multisets can get
 different means. Rising-average alerts compare neighbouring means strictly, so
 that noise would let the parallelism decide the result.
 
-``exact_mean`` keeps IEEE semantics for the special values and otherwise adds the
-finite values as ``DECIMAL(38, 20)``: addition there is exact and associative, so
-the sum is the same under any partitioning and any row order, and one final
-division rounds it to a double. The sum is taken with ``try_sum`` and map-side
-partial aggregation, so a household holding a third of all rows still reduces to
-one buffer per task before the shuffle. Values too large for the decimal, or a
-decimal overflow, fall back to a plain double sum for that group only.
+``exact_mean`` keeps IEEE semantics for the special values and sums the finite
+values exactly with 64-bit integer sums: each value is split, with exact
+floating-point steps, into its integer part and four 28-bit limbs of its
+fraction (``v = hi + l1/2^28 + l2/2^56 + l3/2^84 + l4/2^112``, exact for every
+value down to 2^-112). Integer sums are associative, so the group totals are the
+same under any partitioning and row order, run inside whole-stage code
+generation, and combine map-side, so a household holding a third of all rows
+still reduces to one buffer per task before the shuffle. Only once per group
+are the totals carried into a decimal and divided by the count, giving the mean
+rounded once. Values of magnitude 10^15 or more or below 2^-60 (other than
+zero), or a total overflow, fall back to a plain double sum for that group only.
 """
 
 from __future__ import annotations
@@ -19,40 +23,92 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Fixed-point type used for the exact sum: 18 integer and 20 fractional digits.
-SUM_DECIMAL = "decimal(38,20)"
-#: Finite values at or above this magnitude skip the decimal sum (it holds < 1e18).
-DECIMAL_LIMIT = 1e16
+#: Finite values at or above this magnitude, or non-zero below the smallest, skip
+#: the exact sum (the limbs hold every such value exactly).
+EXACT_LIMIT = 1e15
+EXACT_SMALLEST = 2.0**-60
+#: Bits per fraction limb and number of limbs.
+LIMB_BITS = 28
+LIMBS = 4
+#: Decimals used once per group to combine the exact totals.
+FRACTION_DECIMAL = "decimal(38,29)"
+TOTAL_DECIMAL = "decimal(38,20)"
+
+
+def _limbs(v: Column) -> list[Column]:
+    """Integer part and fraction limbs of ``v``; every step is exact in binary floating point."""
+    whole = F.floor(v)
+    rest = v - whole
+    parts = [whole]
+    scale = float(2**LIMB_BITS)
+    for _ in range(LIMBS):
+        shifted = rest * F.lit(scale)
+        limb = F.floor(shifted)
+        parts.append(limb)
+        rest = shifted - limb
+    return parts
+
+
+def _combine(totals: list[Column], count: Column) -> Column:
+    """Mean from the limb totals: carry the limbs, then one decimal division.
+
+    Carries use shifts and masks on the exact integer totals; the fraction is
+    assembled in ``decimal(38,29)`` (a limb has at most 9 digits) and the mean is
+    rounded to a double once.
+    """
+    mask = 2**LIMB_BITS - 1
+    carried = list(totals)
+    for i in range(LIMBS, 0, -1):
+        carry = F.shiftright(carried[i], LIMB_BITS)
+        carried[i] = carried[i].bitwiseAND(F.lit(mask).cast("long"))
+        carried[i - 1] = F.try_add(carried[i - 1], carry)
+    fraction = F.lit(0).cast(FRACTION_DECIMAL)
+    for i in range(LIMBS, 0, -1):
+        fraction = ((fraction + carried[i].cast(FRACTION_DECIMAL)) / F.lit(2**LIMB_BITS).cast("decimal(10,0)")).cast(
+            FRACTION_DECIMAL
+        )
+    fine_total = carried[0].cast(FRACTION_DECIMAL) + fraction
+    coarse_total = (carried[0].cast(TOTAL_DECIMAL) + fraction.cast(TOTAL_DECIMAL)).cast(TOTAL_DECIMAL)
+    per_row = count.cast("decimal(20,0)")
+    # Totals below 10^8 keep 29 fractional digits, so small means stay exact to
+    # far below one unit in the last place; larger totals keep 20.
+    return F.when(F.abs(carried[0]) < F.lit(10**8), (fine_total / per_row).cast("double")).otherwise(
+        (coarse_total / per_row).cast("double")
+    )
 
 
 def exact_mean(value: str | Column) -> Column:
     """Aggregate expression: the IEEE mean of a double column.
 
     NaN if any value is NaN or both infinities occur; otherwise plus or minus
-    infinity if one of them occurs; otherwise the mean of the finite values,
-    computed from an exact decimal sum. Nulls are ignored like in ``avg``.
+    infinity if one of them occurs; otherwise the mean of the finite values from
+    their exact sum. Nulls are ignored like in ``avg``.
     """
     v = F.col(value) if isinstance(value, str) else value
     is_nan = F.isnan(v)
     pos_inf = v == F.lit(float("inf"))
     neg_inf = v == F.lit(float("-inf"))
     finite = v.isNotNull() & ~is_nan & ~pos_inf & ~neg_inf
-    in_range = finite & (F.abs(v) < F.lit(DECIMAL_LIMIT))
+    in_range = finite & (F.abs(v) < F.lit(EXACT_LIMIT)) & ((v == 0) | (F.abs(v) >= F.lit(EXACT_SMALLEST)))
 
     n_nan = F.count_if(is_nan)
     n_pos = F.count_if(pos_inf)
     n_neg = F.count_if(neg_inf)
     n_big = F.count_if(finite & ~in_range)
     n = F.count(v)
-    dec_sum = F.try_sum(F.when(in_range, v.cast(SUM_DECIMAL)))
+    totals = [F.try_sum(F.when(in_range, part).cast("long")) for part in _limbs(v)]
     dbl_sum = F.sum(F.when(finite, v))
 
-    exact = (dec_sum / n.cast("decimal(20,0)")).cast("double")
+    exact_ok = n_big == 0
+    for total in totals:
+        exact_ok = exact_ok & total.isNotNull()
+    mean = _combine(totals, n)
+    exact_ok = exact_ok & mean.isNotNull()
     return (
         F.when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
         .when(n_pos > 0, F.lit(float("inf")))
         .when(n_neg > 0, F.lit(float("-inf")))
-        .when((n_big == 0) & dec_sum.isNotNull(), exact)
+        .when(exact_ok, mean)
         .otherwise(dbl_sum / n)
     )
 
