@@ -114,3 +114,9 @@ def test_values_outside_the_exact_range_fall_back(spark):
     assert _mean_of(spark, [1e15, 1.0]) == (1e15 + 1.0) / 2
     assert _mean_of(spark, [1e-30, 3e-30]) == 2e-30
     assert _mean_of(spark, [-2.5, 1.25, -0.0]) == -0.4166666666666667
+
+
+def test_huge_values_never_overflow_the_exact_sum(spark):
+    assert _mean_of(spark, [1e300, 1e300, 1.0]) == (2e300 + 1.0) / 3
+    assert _mean_of(spark, [-1e300, 5e18, 1e-300]) == (-1e300 + 5e18) / 3
+    assert _mean_of(spark, [9.3e18] * 3) == 9.3e18

@@ -31,6 +31,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wattrise.functions.mean import exact_mean
+from wattrise.session import ensure_utc, scratch_root
+from wattrise.sources.tables import read_runs
 from wattrise.sources.generator import BASE_MS, CHUNK_ROWS, random_power, reading_time, valid_runs
 from wattrise.streaming.pipeline import rising_alert_stream, use_rocksdb
 
@@ -151,7 +153,8 @@ class GeneratedAlertJob:
         self.rows_per_second = rows_per_second
         use_rocksdb(spark)
 
-    def _sink(self, df: DataFrame, name: str, interval: str | None) -> StreamingQuery:
+    def sink(self, df: DataFrame, name: str, interval: str | None) -> StreamingQuery:
+        """Append ``df`` to the Parquet folder ``name`` with its own checkpoint."""
         writer = (
             df.writeStream.format("parquet")
             .outputMode("append")
@@ -164,8 +167,8 @@ class GeneratedAlertJob:
     def start_generation(self, interval: str = "1 second") -> list[StreamingQuery]:
         """Generated readings and their averages, at the configured rate."""
         stream = generated_stream(self.spark, self.runs, self.rows_per_second)
-        readings = self._sink(stream.select(*READINGS_STREAM_SCHEMA.names), "readings", interval)
-        averages = self._sink(generated_averages(stream), "averages", interval)
+        readings = self.sink(stream.select(*READINGS_STREAM_SCHEMA.names), "readings", interval)
+        averages = self.sink(generated_averages(stream), "averages", interval)
         return [readings, averages]
 
     def alerts_query(self, interval: str | None = None) -> StreamingQuery:
@@ -180,7 +183,7 @@ class GeneratedAlertJob:
         )
         averages = self.spark.readStream.schema(schema).parquet(f"{self.out_dir}/averages")
         alerts = rising_alert_stream(averages, ["run_id", "house_id"], [T.LongType(), T.LongType()])
-        return self._sink(alerts, "alerts", interval)
+        return self.sink(alerts, "alerts", interval)
 
     def run_to_end(self) -> None:
         """Generate every run to its end, then match all closed windows."""
@@ -197,24 +200,18 @@ RATE = 10_000
 
 def synthetic_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The generator as a rate-limited stream per run, run until every run has ended."""
-    from wattrise.session import ensure_utc, scratch_root
-    from wattrise.sources.tables import read_runs
-
     ensure_utc(spark)
     out = scratch_root(spark, "synthetic_readings_stream")
     job = GeneratedAlertJob(spark, read_runs(spark, tables_dir), out, RATE)
     longest = valid_runs(job.runs).agg(F.max("events")).collect()[0][0] or 0
     stream = generated_stream(spark, job.runs, RATE)
-    query = job._sink(stream.select(*READINGS_STREAM_SCHEMA.names), "readings", "1 second")
+    query = job.sink(stream.select(*READINGS_STREAM_SCHEMA.names), "readings", "1 second")
     run_until(query, int(longest) + RATE)
     return spark.read.parquet(f"{out}/readings")
 
 
 def generated_rising_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main job as deployed: generator streams to averages to alerts, to the end of every run."""
-    from wattrise.session import ensure_utc, scratch_root
-    from wattrise.sources.tables import read_runs
-
     ensure_utc(spark)
     out = scratch_root(spark, "generated_rising_alerts_stream")
     job = GeneratedAlertJob(spark, read_runs(spark, tables_dir), out, RATE)
