@@ -65,3 +65,13 @@ def test_ramp_rows_are_ints(spark):
     assert dict(rows.dtypes)["house_id"] == "int" and dict(rows.dtypes)["power"] == "int"
     got = sorted((r.event_index, r.house_id, r.power) for r in rows.collect())
     assert got == [(i, i % 3, 2 * i) for i in range(30)]
+
+
+def test_requested_parallelism_cuts_runs_without_changing_values(spark):
+    plain = _runs(spark, [(1, "half_hourly", 7, 1001, 42), (2, "ramp", None, 5, 1)])
+    rows = [(1, "half_hourly", 7, 1001, 42, 64, None), (2, "ramp", None, 5, 1, 64, None)]
+    requested = spark.createDataFrame(rows, RUNS)
+    a = sorted(synthetic_readings(plain).collect())
+    b = sorted(synthetic_readings(requested, chunk_rows=50).collect())
+    assert a == b and len(a) == 1006
+    assert [r.event_index for r in b if r.run_id == 1] == list(range(1001))

@@ -16,9 +16,10 @@ digits of ``md5("<random_key>:<i>")`` read as a 52-bit fraction ``u``, and
 ``power = 10 + 20 u``. It is the same on every run, at any partitioning, and any
 engine with md5 can reproduce it.
 
-Work is spread by cutting every run into chunks of at most ``chunk_rows``
-indices and dealing the chunks round robin over tasks, so a single run of any
-size is generated by many tasks.
+Work is spread by cutting every run into even chunks of at most ``chunk_rows``
+indices, and into at least the run's requested parallelism, and dealing the
+chunks round robin over tasks, so a single run of any size is generated by
+many tasks.
 """
 
 from __future__ import annotations
@@ -66,6 +67,7 @@ def valid_runs(runs: DataFrame, presets: tuple[str, ...] = tuple(PRESETS)) -> Da
             "events",
             "random_key",
             step.alias("step_ms"),
+            "parallelism",
         )
         .where(F.col("preset").isin(list(presets)))
         .where((F.col("houses") > 0) & (F.col("events") >= 0))
@@ -75,22 +77,33 @@ def valid_runs(runs: DataFrame, presets: tuple[str, ...] = tuple(PRESETS)) -> Da
 def run_indices(spark_runs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One row per run and index ``event_index`` from 0 to ``events - 1``.
 
-    Each run is cut into chunks of ``chunk_rows`` indices, the chunk rows are dealt
-    round robin over as many tasks as there are chunks, and each task expands its
-    chunks. The chunk count is one small aggregate over the run requests.
+    Each run is cut into even chunks: at least its requested ``parallelism``
+    (when given) and enough that none exceeds ``chunk_rows`` indices. The chunk
+    rows are dealt round robin over as many tasks as there are chunks, and each
+    task expands its chunks. The chunk count is one small aggregate over the
+    run requests. The values never depend on the cut.
     """
     runs = spark_runs.where(F.col("events") > 0)
-    n_chunks = F.ceil(F.col("events") / F.lit(chunk_rows)).cast("long")
-    chunks = runs.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
+    needed = F.ceil(F.col("events") / F.lit(chunk_rows)).cast("long")
+    requested = F.coalesce(F.col("parallelism").cast("long"), F.lit(1).cast("long"))
+    n_chunks = F.least(F.col("events"), F.greatest(needed, requested))
+    chunks = runs.withColumn("_chunks", n_chunks).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_chunks") - 1))
+    )
     total = chunks.count()
     if total == 0:
         return runs.withColumn("event_index", F.lit(None).cast("long")).where(F.lit(False))
-    lo = F.col("_chunk") * F.lit(chunk_rows)
-    hi = F.least(lo + F.lit(chunk_rows), F.col("events")) - 1
+    # Even split in exact integer arithmetic: every chunk gets ``events div chunks``
+    # indices and the first ``events mod chunks`` chunks one more.
+    base = F.expr("events div _chunks")
+    extra = F.expr("events % _chunks")
+    chunk = F.col("_chunk")
+    lo = chunk * base + F.least(chunk, extra)
+    hi = lo + base + F.when(chunk < extra, 1).otherwise(0) - 1
     return (
         chunks.repartition(int(total))
         .withColumn("event_index", F.explode(F.sequence(lo, hi)))
-        .drop("_chunk")
+        .drop("_chunk", "_chunks")
     )
 
 
