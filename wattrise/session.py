@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +40,21 @@ def scratch_root(spark: SparkSession, name: str) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     return f"{root.rstrip('/')}/wattrise/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Run a block with ``spark.sql.shuffle.partitions`` set, then restore it.
+
+    Streaming state is split into this many partitions when a checkpoint is first
+    created. The default is the cluster's parallelism (its total cores), so a
+    bounded stream run neither starves nor floods the state stores, and the
+    session keeps its own setting for whatever runs next.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

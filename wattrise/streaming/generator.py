@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wattrise.functions.mean import exact_mean
-from wattrise.session import ensure_utc, scratch_root
+from wattrise.session import ensure_utc, scratch_root, shuffle_partitions
 from wattrise.sources.tables import read_runs
 from wattrise.sources.generator import BASE_MS, CHUNK_ROWS, random_power, reading_time, valid_runs
 from wattrise.streaming.pipeline import rising_alert_stream, use_rocksdb
@@ -205,8 +205,9 @@ def synthetic_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     job = GeneratedAlertJob(spark, read_runs(spark, tables_dir), out, RATE)
     longest = valid_runs(job.runs).agg(F.max("events")).collect()[0][0] or 0
     stream = generated_stream(spark, job.runs, RATE)
-    query = job.sink(stream.select(*READINGS_STREAM_SCHEMA.names), "readings", "1 second")
-    run_until(query, int(longest) + RATE)
+    with shuffle_partitions(spark):
+        query = job.sink(stream.select(*READINGS_STREAM_SCHEMA.names), "readings", "1 second")
+        run_until(query, int(longest) + RATE)
     return spark.read.parquet(f"{out}/readings")
 
 
@@ -215,5 +216,6 @@ def generated_rising_alerts_stream(spark: SparkSession, tables_dir: str) -> Data
     ensure_utc(spark)
     out = scratch_root(spark, "generated_rising_alerts_stream")
     job = GeneratedAlertJob(spark, read_runs(spark, tables_dir), out, RATE)
-    job.run_to_end()
+    with shuffle_partitions(spark):
+        job.run_to_end()
     return spark.read.parquet(f"{out}/alerts")
