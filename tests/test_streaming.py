@@ -115,3 +115,17 @@ def test_live_queries_reach_the_batch_result(spark, scratch_dir):
     finally:
         for query in queries:
             query.stop()
+
+
+def test_console_preview_runs_for_tables_and_streams(spark, scratch_dir):
+    from wattrise.sinks.console import preview
+
+    df = spark.createDataFrame([(1, 2.0)], "house_id long, power double")
+    assert preview(df, 5) is None
+    folder = stage_replay(spark, _readings(spark), f"{scratch_dir}/replay", 2, "ingest_ms")
+    query = preview(replay_stream(spark, folder, READINGS_SCHEMA), 3)
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress["numInputRows"] >= 0
+    finally:
+        query.stop()
