@@ -36,7 +36,7 @@ def test_late_data_sequence(spark):
     assert [r.late for r in got] == [False, False, True, True, False]
 
 
-def test_equal_arrivals_do_not_judge_each_other(spark):
+def test_equal_arrivals_never_make_each_other_late(spark):
     rows = [(1, ms(at(1)), 1.0, 5), (2, ms(at(13)), 1.0, 5), (1, ms(at(2)), 1.0, 6)]
     got = {(r.house_id, r.late) for r in late_readings(spark.createDataFrame(rows, READINGS)).collect()}
     assert got == {(1, False), (2, False), (1, True)}
