@@ -67,7 +67,10 @@ def test_ramp_rows_are_ints(spark):
     assert got == [(i, i % 3, 2 * i) for i in range(30)]
 
 
-def test_requested_parallelism_cuts_runs_without_changing_values(spark):
+def test_requested_parallelism_cuts_runs_without_changing_values(spark, monkeypatch):
+    from wattrise.sources import generator
+
+    monkeypatch.setattr(generator, "MIN_CHUNK_ROWS", 10)
     plain = _runs(spark, [(1, "half_hourly", 7, 1001, 42), (2, "ramp", None, 5, 1)])
     rows = [(1, "half_hourly", 7, 1001, 42, 64, None), (2, "ramp", None, 5, 1, 64, None)]
     requested = spark.createDataFrame(rows, RUNS)

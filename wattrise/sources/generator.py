@@ -37,6 +37,8 @@ PRESETS = {"hourly": (10, HOUR_MS), "half_hourly": (None, HALF_HOUR_MS), "ramp":
 
 #: Largest number of indices one generation task expands at a time.
 CHUNK_ROWS = 1_000_000
+#: Fewest indices worth a task of their own when honouring a requested parallelism.
+MIN_CHUNK_ROWS = 100_000
 
 
 def normalized_preset(preset: Column) -> Column:
@@ -77,15 +79,18 @@ def valid_runs(runs: DataFrame, presets: tuple[str, ...] = tuple(PRESETS)) -> Da
 def run_indices(spark_runs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One row per run and index ``event_index`` from 0 to ``events - 1``.
 
-    Each run is cut into even chunks: at least its requested ``parallelism``
-    (when given) and enough that none exceeds ``chunk_rows`` indices. The chunk
+    Each run is cut into even chunks: enough that none exceeds ``chunk_rows``
+    indices, and as many as its requested ``parallelism`` as long as each chunk
+    keeps at least ``MIN_CHUNK_ROWS`` indices (smaller tasks cost more to
+    schedule than to run). The chunk
     rows are dealt round robin over as many tasks as there are chunks, and each
     task expands its chunks. The chunk count is one small aggregate over the
     run requests. The values never depend on the cut.
     """
     runs = spark_runs.where(F.col("events") > 0)
     needed = F.ceil(F.col("events") / F.lit(chunk_rows)).cast("long")
-    requested = F.coalesce(F.col("parallelism").cast("long"), F.lit(1).cast("long"))
+    worth = F.greatest(F.lit(1).cast("long"), F.floor(F.col("events") / F.lit(MIN_CHUNK_ROWS)).cast("long"))
+    requested = F.least(F.coalesce(F.col("parallelism").cast("long"), F.lit(1).cast("long")), worth)
     n_chunks = F.least(F.col("events"), F.greatest(needed, requested))
     chunks = runs.withColumn("_chunks", n_chunks).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_chunks") - 1))
