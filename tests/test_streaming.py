@@ -129,3 +129,18 @@ def test_console_preview_runs_for_tables_and_streams(spark, scratch_dir):
         assert query.lastProgress["numInputRows"] >= 0
     finally:
         query.stop()
+
+
+def test_replayed_micro_batch_is_written_once(spark, scratch_dir):
+    rows = [(1, ms(at(1)), 1.0, 1), (1, ms(at(7)), 2.0, 2), (None, ms(at(1)), 1.0, 3)]
+    batch = spark.createDataFrame(rows, READINGS)
+    admission = readings_admission(scratch_dir)
+    admission(batch, 0)
+    admission(batch, 0)
+    fresh = readings_admission(scratch_dir)
+    fresh(spark.createDataFrame([(1, ms(at(2)), 5.0, 9)], READINGS), 1)
+    admitted = spark.read.parquet(admission.admitted_glob())
+    late = spark.read.parquet(admission.late_glob())
+    assert sorted(r.event_ms for r in admitted.collect()) == [ms(at(1)), ms(at(7))]
+    assert [r.event_ms for r in late.collect()] == [ms(at(2))]
+    assert spark.read.parquet(f"{scratch_dir}/quarantine/batch-*").count() == 1
