@@ -125,6 +125,10 @@ def run_until(query: StreamingQuery, ticks: int, poll_seconds: float = 0.5, time
         if query.exception() is not None:
             raise query.exception()
         time.sleep(poll_seconds)
+    # Stop between two micro-batches rather than interrupting one.
+    settle = time.time() + 30
+    while query.status.get("isTriggerActive") and time.time() < settle:
+        time.sleep(0.05)
     query.stop()
 
 
