@@ -96,7 +96,7 @@ def test_live_queries_reach_the_batch_result(spark, scratch_dir):
     readings = _readings(spark)
     folder = stage_replay(spark, readings, f"{scratch_dir}/replay", 3, "ingest_ms")
     job = f"{scratch_dir}/job"
-    pipeline = WindowAlertPipeline(spark, job)
+    pipeline = WindowAlertPipeline(spark, job, archive_dir=f"{scratch_dir}/archive")
     queries = pipeline.start_live(replay_stream(spark, folder, READINGS_SCHEMA), readings_admission(job), "1 second")
     try:
         queries[0].processAllAvailable()
@@ -112,6 +112,9 @@ def test_live_queries_reach_the_batch_result(spark, scratch_dir):
                 break
             time.sleep(1)
         assert got == expected and len(expected) > 0
+        import glob
+
+        assert glob.glob(f"{scratch_dir}/archive/**/*.parquet", recursive=True)
     finally:
         for query in queries:
             query.stop()
