@@ -9,7 +9,6 @@ generates the readings of the rest on the cluster; see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattrise.functions.layouts import reading_line
 from wattrise.operators.patterns import rising_alerts
