@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -91,4 +90,3 @@ def test_reading_lines_skip_unusable_rows(spark):
     lines = [r.line for r in reading_lines(spark.createDataFrame(rows, READINGS)).collect()]
     assert lines == ["EMeterEvent [houseId=7, timestamp=2018-01-01 01:00:00, power=1.0E7]"]
     assert valid_readings(spark.createDataFrame(rows, READINGS)).count() == 1
-    assert not math.isnan(1.0)
