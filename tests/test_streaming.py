@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from helpers import AVERAGES, READINGS, at, averages_rows, ms
@@ -147,3 +149,20 @@ def test_replayed_micro_batch_is_written_once(spark, scratch_dir):
     assert sorted(r.event_ms for r in admitted.collect()) == [ms(at(1)), ms(at(7))]
     assert [r.event_ms for r in late.collect()] == [ms(at(2))]
     assert spark.read.parquet(f"{scratch_dir}/quarantine/batch-*").count() == 1
+
+
+STREAM_CHECKS = [
+    ("stream_window_averages", "STREAM_WINDOW_AVERAGES_SQL"),
+    ("rising_average_alerts_stream", "RISING_AVERAGE_ALERTS_STREAM_SQL"),
+    ("feed_rising_alerts_stream", "FEED_RISING_ALERTS_STREAM_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CHECKS)
+def test_stream_jobs_match_sql_on_dirty_tables(spark, job, sql):
+    from conftest import data_dir
+    from test_tables import _duck, assert_same
+    from wattrise.streaming import jobs
+
+    tables_dir = data_dir("odd")
+    assert_same(getattr(jobs, job)(spark, tables_dir).toPandas(), _duck(tables_dir, getattr(jobs, sql)))

@@ -80,3 +80,35 @@ WHERE seen.seen_max >= epoch_ms(v.ts) - (((epoch_ms(v.ts) % 21600000) + 21600000
 
 #: Late accepted feeder readings, in DuckDB SQL.
 LATE_FEED_DROPS_SQL = LATE_FEED_DROPS_SQL_TEMPLATE.format(ingest=FEED_LINE_INGEST_SQL)
+
+#: Usable readings a zero-delay stream in ingest order admits (not late), in DuckDB SQL.
+ADMITTED_READINGS_SQL = """
+WITH v AS (
+  SELECT house_id, event_ms, power, ingest_ms FROM meter_readings
+  WHERE house_id IS NOT NULL AND event_ms IS NOT NULL AND power IS NOT NULL
+), instants AS (
+  SELECT ingest_ms, max(event_ms) AS tmax FROM v GROUP BY ingest_ms
+), seen AS (
+  SELECT ingest_ms, max(tmax) OVER (ORDER BY ingest_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max
+  FROM instants
+)
+SELECT v.house_id, v.event_ms, v.power, v.ingest_ms
+FROM v JOIN seen USING (ingest_ms)
+WHERE seen.seen_max IS NULL
+   OR seen.seen_max < v.event_ms - (((v.event_ms % 21600000) + 21600000) % 21600000) + 21600000
+"""
+
+#: Accepted feeder readings a zero-delay stream in receive order admits, in DuckDB SQL.
+ADMITTED_FRAMES_SQL = f"""
+WITH v AS ({FEED_LINE_INGEST_SQL}), instants AS (
+  SELECT received_ms, max(epoch_ms(ts)) AS tmax FROM v GROUP BY received_ms
+), seen AS (
+  SELECT received_ms,
+         max(tmax) OVER (ORDER BY received_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max
+  FROM instants
+)
+SELECT v.house_id, v.ts, v.power
+FROM v JOIN seen USING (received_ms)
+WHERE seen.seen_max IS NULL
+   OR seen.seen_max < epoch_ms(v.ts) - (((epoch_ms(v.ts) % 21600000) + 21600000) % 21600000) + 21600000
+"""
