@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattrise.functions.mean import exact_mean, integer_mean
+from wattrise.functions.mean import exact_mean_from, exact_mean_inputs, integer_mean
 
 HOUR_MS = 3_600_000
 
@@ -58,9 +58,10 @@ def tumbling_average(
     key_cols = [keys] if isinstance(keys, str) else list(keys)
     width = size_ms(size)
     start_ms = window_start_ms(epoch_ms(F.col(ts)), width)
-    mean = integer_mean(value) if integer else exact_mean(value)
+    inputs = [] if integer else exact_mean_inputs(value)
+    mean = integer_mean(value) if integer else exact_mean_from(value)
     return (
-        df.select(*key_cols, start_ms.alias("_start_ms"), F.col(value))
+        df.select(*key_cols, start_ms.alias("_start_ms"), F.col(value), *inputs)
         .groupBy(*key_cols, "_start_ms")
         .agg(mean.alias("avg_power"))
         .select(

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wattrise.functions.mean import exact_mean
+from wattrise.functions.mean import exact_mean_from, exact_mean_inputs
 from wattrise.session import ensure_utc, scratch_root, shuffle_partitions
 from wattrise.sources.tables import read_runs
 from wattrise.sources.generator import BASE_MS, CHUNK_ROWS, random_power, reading_time, valid_runs
@@ -97,8 +97,10 @@ def generated_averages(readings: DataFrame) -> DataFrame:
     gap = F.concat(((close - F.col("event_index")) * F.lit(TICK_MS)).cast("string"), F.lit(" milliseconds"))
     return (
         readings.withColumn("_start_ms", start_ms)
-        .groupBy("run_id", "house_id", "_start_ms", F.session_window("tick_time", gap))
-        .agg(exact_mean("power").alias("avg_power"))
+        .withColumn("_gap", gap)
+        .select("run_id", "house_id", "_start_ms", "tick_time", "_gap", "power", *exact_mean_inputs("power"))
+        .groupBy("run_id", "house_id", "_start_ms", F.session_window("tick_time", F.col("_gap")))
+        .agg(exact_mean_from("power").alias("avg_power"))
         .select(
             "run_id",
             "house_id",
