@@ -2,12 +2,11 @@
 
 Texts are cut into chunks where a rolling hash of the last bytes meets a fixed
 value, so equal passages in different documents fall into equal chunks whatever
-stands around them. A worker encodes each distinct
-chunk once. A cut may split a
-word, so a chunk's first and last words are left open; at every join the pieces
-are put together and encoded again as one word, through as many chunks as the
-word spans. The tokenizer never merges across blanks, which makes the joined ids
-equal to those of the whole text.
+stands around them. A worker encodes each distinct chunk once, as long as its table
+holds it. A cut may split a word, so a chunk's first and last words are left open; at
+every join the pieces are put together and encoded again as one word, through as many
+chunks as the word spans. The tokenizer never merges across blanks, which makes the
+joined ids equal to those of the whole text.
 """
 
 from __future__ import annotations
@@ -25,8 +24,8 @@ from wattrise.llm.common import append_columns
 WINDOW_BYTES = 8
 CHUNK_BITS = 9
 #: Most entries of a task's word and chunk tables; a full table starts anew.
-WORD_ENTRIES = 800_000
-CHUNK_ENTRIES = 60_000
+WORD_ENTRIES = 300_000
+CHUNK_ENTRIES = 12_000
 #: The tokenizer always parts letters from these marks, so they are encoded apart.
 TRAILING_MARKS = b".,;:!?*#&$%"
 
@@ -50,7 +49,7 @@ class ChunkEncoder:
     """Encodes texts to little-endian 32-bit ids, exactly as the tokenizer itself does."""
 
     def __init__(self, tokenizer) -> None:
-        self._encode = tokenizer.encode_batch_fast
+        self.tokenizer = tokenizer
         self._words: dict[bytes, bytes] = {b"": b""}
         self._chunks: dict[bytes, tuple[bytes, bytes, bytes | None]] = {}
 
@@ -66,7 +65,7 @@ class ChunkEncoder:
             split[word] = parts
             new.update(p for p in parts if p not in table)
         order = list(new)
-        found = self._encode([w.decode() for w in order], add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in order], add_special_tokens=False)
         table.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(order, found))
         for word, parts in split.items():
             if word not in table:
@@ -133,19 +132,32 @@ def _load(path: str):
     return tokenizer
 
 
-def encode_texts(df: DataFrame, text: str = "text", ids: str = "ids", tokenizer: str | None = None) -> DataFrame:
+def _decoded(tokenizer, column: Iterable[bytes | None]) -> list[str]:
+    lists = [np.frombuffer(x or b"", dtype="<u4").tolist() for x in column]
+    return tokenizer.decode_batch(lists, skip_special_tokens=False)
+
+
+def encode_texts(
+    df: DataFrame, text: str = "text", ids: str = "ids", decoded: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
     """Add ``ids``: the token ids of each whole text as little-endian 32-bit integers.
 
     ``tokenizer`` is the path of a tokenizer file whose split drops blanks, present
-    on every worker. A null or empty text has no ids.
+    on every worker. A null or empty text has no ids. With ``decoded``, a column of
+    that name holds what the ids decode to, as ``decode_ids`` would add it.
     """
     path = tokenizer_path(tokenizer)
 
     def start() -> Callable[[list], Iterable[tuple]]:
         encoder = chunk_encoder(path)
-        return lambda texts: zip(encoder.encode(texts))
 
-    return append_columns(df, [text], start, f"`{ids}` binary")
+        def encode(texts: list[str | None]) -> Iterable[tuple]:
+            found = encoder.encode(texts)
+            return zip(found, _decoded(encoder.tokenizer, found)) if decoded else zip(found)
+
+        return encode
+
+    return append_columns(df, [text], start, f"`{ids}` binary" + (f", `{decoded}` string" if decoded else ""))
 
 
 def decode_ids(df: DataFrame, ids: str = "ids", text: str = "decoded", tokenizer: str | None = None) -> DataFrame:
@@ -154,11 +166,6 @@ def decode_ids(df: DataFrame, ids: str = "ids", text: str = "decoded", tokenizer
 
     def start() -> Callable[[list], Iterable[tuple]]:
         loaded = _load(path)
-
-        def decode(column: list[bytes | None]) -> Iterable[tuple]:
-            lists = [np.frombuffer(x or b"", dtype="<u4").tolist() for x in column]
-            return zip(loaded.decode_batch(lists, skip_special_tokens=False))
-
-        return decode
+        return lambda column: zip(_decoded(loaded, column))
 
     return append_columns(df, [ids], start, f"`{text}` string")

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from wattrise.session import scratch_root
 from wattrise.sinks.files import write_and_read
 
-#: Rows handed to a column function at once; bounds the Python copies of long texts.
-SLICE_ROWS = 256
+#: Bytes handed to a column function at once, or one row if that is longer; bounds the
+#: Python copies of long texts.
+SLICE_BYTES = 1 << 20
 
 RowFunction = Callable[..., Iterable[tuple]]
 
@@ -24,6 +25,16 @@ def _arrays(rows: list[tuple], schema: pa.Schema) -> list[pa.Array]:
     return [pa.array(list(values), type=field.type) for values, field in zip(columns, schema)]
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in halves, and these in halves, until each part is small."""
+    if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
+        middle = batch.num_rows // 2
+        yield from _slices(batch.slice(0, middle))
+        yield from _slices(batch.slice(middle))
+    else:
+        yield batch
+
+
 def map_rows(df: DataFrame, start: Callable[[], RowFunction], schema: str) -> DataFrame:
     """Replace the rows of ``df`` by the tuples a function makes of them.
 
@@ -35,8 +46,7 @@ def map_rows(df: DataFrame, start: Callable[[], RowFunction], schema: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for k in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(k, SLICE_ROWS)
+            for part in _slices(batch):
                 rows = list(work(*(c.to_pylist() for c in part.columns)))
                 yield pa.RecordBatch.from_arrays(_arrays(rows, out), schema=out)
 
@@ -64,8 +74,7 @@ def append_columns(df: DataFrame, inputs: list[str], start: Callable[[], RowFunc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for k in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(k, SLICE_ROWS)
+            for part in _slices(batch):
                 columns = part.columns
                 rows = list(work(*(c.to_pylist() for c in columns[len(kept) :])))
                 arrays = [c.cast(f.type) for c, f in zip(columns[: len(kept)], out)] + _arrays(rows, added)

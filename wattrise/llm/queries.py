@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattrise.llm.bpe import decode_ids, encode_texts
+from wattrise.llm.bpe import encode_texts
 from wattrise.llm.licenses import detect_licenses
 from wattrise.llm.neighbours import nearest_neighbours
 from wattrise.llm.phrases import find_contamination
@@ -23,7 +23,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    encoded = decode_ids(encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text")))
+    encoded = encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), decoded="decoded")
     return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
