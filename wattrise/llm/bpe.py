@@ -24,8 +24,8 @@ from wattrise.llm.common import append_columns
 WINDOW_BYTES = 8
 CHUNK_BITS = 9
 #: Most entries of a task's word and chunk tables; a full table starts anew.
-WORD_ENTRIES = 300_000
-CHUNK_ENTRIES = 12_000
+WORD_ENTRIES = 700_000
+CHUNK_ENTRIES = 24_000
 #: The tokenizer always parts letters from these marks, so they are encoded apart.
 TRAILING_MARKS = b".,;:!?*#&$%"
 
