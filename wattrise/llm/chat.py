@@ -8,14 +8,18 @@ output can be read back without loss.
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattrise.llm.common import stream_rows
+
 
 @dataclass(frozen=True)
 class Template:
@@ -61,7 +65,7 @@ def unescape(text: str, template: Template) -> str:
     return re.sub(r"\\(.)", lambda m: back[m[1]], text, flags=re.S)
 
 
-SEGMENTS = "seq bigint, segment string, kind string, loss boolean, state string"
+SEGMENTS = "conv_id bigint, seq bigint, segment string, kind string, loss boolean, state string"
 
 
 def format_conversations(
@@ -84,25 +88,19 @@ def format_conversations(
         F.coalesce("text", F.lit("")).alias("text"),
     )
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(turns: Iterator[tuple]) -> Iterator[tuple]:
         current, state, seq = object(), "start", 0
-        for batch in batches:
-            out = []
-            for conv, role, text in zip(batch.conv_id.astype(object), batch.role, batch.text):
-                conv = None if pd.isna(conv) else int(conv)
-                if conv != current:
-                    current, state, seq = conv, "start", 0
-                state = form.order.get(state, {}).get(role, "broken")
-                mark = form.marks.get(role) or form.other.format(escape(role, form))
-                learned = role in form.learned
-                for kind, piece in (("open", mark), ("text", escape(text, form)), ("close", form.close)):
-                    out.append((conv, seq, piece, kind, learned and kind == "text", state))
-                    seq += 1
-            frame = pd.DataFrame(out, columns=["conv_id", "seq", "segment", "kind", "loss", "state"])
-            yield frame.astype({"conv_id": "Int64"})
+        for conv, _, role, text in turns:
+            if conv != current:
+                current, state, seq = conv, "start", 0
+            state = form.order.get(state, {}).get(role, "broken")
+            mark = form.marks.get(role) or form.other.format(escape(role, form))
+            for kind, piece in (("open", mark), ("text", escape(text, form)), ("close", form.close)):
+                yield conv, seq, piece, kind, kind == "text" and role in form.learned, state
+                seq += 1
 
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInPandas(run, f"conv_id bigint, {SEGMENTS}")
+    return stream_rows(ordered, run, SEGMENTS)
 
 
 def read_turns(segments: DataFrame, template: Template | None = None) -> DataFrame:
@@ -115,30 +113,24 @@ def read_turns(segments: DataFrame, template: Template | None = None) -> DataFra
     roles = {mark: role for role, mark in form.marks.items()}
     before, after = form.other.split("{}")
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        role, text, loss, chars = "", "", False, 0
-        for batch in batches:
-            out = []
-            columns = (batch.conv_id.astype(object), batch.segment, batch.kind, batch.loss, batch.state)
-            for conv, piece, kind, learned, state in zip(*columns):
-                chars += len(piece)
-                if kind == "open":
-                    role = roles.get(piece)
-                    if role is None:
-                        role = unescape(piece[len(before) : len(piece) - len(after)], form)
-                elif kind == "text":
-                    text, loss = unescape(piece, form), learned
-                else:
-                    out.append((None if pd.isna(conv) else int(conv), role, text, loss, chars, state))
-                    chars = 0
-            frame = pd.DataFrame(out, columns=["conv_id", "role", "text", "loss", "formatted_chars", "state"])
-            yield frame.astype({"conv_id": "Int64", "formatted_chars": "int64"})
-
-    return segments.mapInPandas(
-        run, "conv_id bigint, role string, text string, loss boolean, formatted_chars bigint, state string"
-    )
+    def run(pieces: Iterator[tuple]) -> Iterator[tuple]:
+        role, text, learned, chars = "", "", False, 0
+        for conv, _, piece, kind, loss, state in pieces:
+            chars += len(piece)
+            if kind == "open":
+                role = roles.get(piece)
+                if role is None:
+                    role = unescape(piece[len(before) : len(piece) - len(after)], form)
+            elif kind == "text":
+                text, learned = unescape(piece, form), loss
+            else:
+                yield conv, role, text, learned, chars, state
+                chars = 0
+
+    return stream_rows(segments, run, TURNS)
 
 
+TURNS = "conv_id bigint, role string, text string, loss boolean, formatted_chars bigint, state string"
 DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, valid boolean"
@@ -151,39 +143,18 @@ def conversation_digests(turns: DataFrame, template: Template | None = None) ->
     Takes turns as ``read_turns`` gives them, a conversation's rows in succession.
     ``valid`` tells whether the roles' order was kept up to an allowed end.
     """
-    import hashlib
-
     final = (template or Template()).final
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "valid"]
-        open_row: list | None = None  # id, turns, digest, learned characters and digest, output characters, state
-
-        def close(row: list) -> tuple:
-            return row[0], row[1], row[2].hexdigest(), row[3], row[4].hexdigest(), row[5], row[6] in final
-
-        def frame(rows: list[tuple]) -> pd.DataFrame:
-            return pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
-
-        for batch in batches:
-            done = []
-            columns = (batch.conv_id.astype(object), batch.role, batch.text, batch.loss, batch.formatted_chars, batch.state)
-            for conv, role, text, loss, chars, state in zip(*columns):
-                conv = None if pd.isna(conv) else int(conv)
-                if open_row is None or open_row[0] != conv:
-                    if open_row is not None:
-                        done.append(close(open_row))
-                    open_row = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0, "start"]
-                open_row[1] += 1
-                open_row[2].update(f"{role}\n{text}\n".encode())
+    def run(turns: Iterator[tuple]) -> Iterator[tuple]:
+        for conv, own in groupby(turns, key=itemgetter(0)):
+            n = learned = chars = 0
+            whole, loss_only, state = hashlib.sha256(), hashlib.sha256(), ""
+            for _, role, text, loss, size, state in own:
+                whole.update(f"{role}\n{text}\n".encode())
                 if loss:
-                    open_row[3] += len(text)
-                    open_row[4].update(text.encode())
-                open_row[5] += chars
-                open_row[6] = state
-            if done:
-                yield frame(done)
-        if open_row is not None:
-            yield frame([close(open_row)])
-
-    return turns.mapInPandas(run, DIGESTS)
+                    learned += len(text)
+                    loss_only.update(text.encode())
+                n, chars = n + 1, chars + size
+            yield conv, n, whole.hexdigest(), learned, loss_only.hexdigest(), chars, state in final
+
+    return stream_rows(turns, run, DIGESTS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from wattrise.sinks.files import write_and_read
 #: Python copies of long texts.
 SLICE_BYTES = 1 << 20
 
+OUTPUT_ROWS = 512
+
 RowFunction = Callable[..., Iterable[tuple]]
 
 
@@ -53,6 +56,23 @@ def map_rows(df: DataFrame, start: Callable[[], RowFunction], schema: str) -> Da
     return df.mapInArrow(run, schema)
 
 
+def stream_rows(df: DataFrame, run: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Pass each partition's rows, as tuples in their order, through a generator function.
+
+    Holds one slice of input and up to ``OUTPUT_ROWS`` rows of output at a time, so a
+    sorted partition can hold groups of any length.
+    """
+    out = to_arrow_schema(StructType.fromDDL(schema))
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in _slices(batch))
+        rows = run(row for part in parts for row in zip(*(c.to_pylist() for c in part.columns)))
+        while some := list(islice(rows, OUTPUT_ROWS)):
+            yield pa.RecordBatch.from_arrays(_arrays(some, out), schema=out)
+
+    return df.mapInArrow(stream, schema)
+
+
 def append_columns(df: DataFrame, inputs: list[str], start: Callable[[], RowFunction], schema: str) -> DataFrame:
     """Add the columns named in ``schema``, computed from the ``inputs`` columns.
 

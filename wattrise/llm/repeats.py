@@ -78,8 +78,8 @@ def repeated_passages(
     """Passages to remove: text that an earlier document, of a smaller key, holds too.
 
     Returns the key, ``start_char`` and ``end_char`` (code points, end exclusive),
-    ``n_words`` and ``kept_<key>``, the earliest document that holds the passage's first
-    unit, where it stays. Finds every passage of over 50 words; runs shorter than
+    ``n_words`` and ``kept_<key>``, the earliest document that holds any of it, where it
+    stays. Finds every passage of over 50 words; runs shorter than
     ``min_words`` and repeats within one document stay. Rows with a null key or text
     take no part; rows with equal keys count as one document.
     """
@@ -101,7 +101,7 @@ def repeated_passages(
         F.min("a").alias("start_char"),
         F.max("b").alias("end_char"),
         (F.max("word") - F.min("word") + UNIT_WORDS).cast("bigint").alias("n_words"),
-        F.min_by("kept_doc", F.struct("word", "kept_doc")).alias(f"kept_{key}"),
+        F.min("kept_doc").alias(f"kept_{key}"),
     )
     return found.where(F.col("n_words") >= min_words).select(
         F.col("doc").alias(key), "start_char", "end_char", "n_words", f"kept_{key}"

@@ -18,14 +18,14 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import BinaryIO
 
-import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattrise.llm.common import map_rows, stage_table
+from wattrise.llm.common import map_rows, stage_table, stream_rows
 
 #: An archive is closed once it holds this many bytes of records before compression.
 ARCHIVE_BYTES = 128 << 20
@@ -82,7 +82,7 @@ def with_revisits(pages: DataFrame, payload: str = "html") -> DataFrame:
     no ``refers_to``, nor have rows that repeat that page. Pages without an id keep theirs.
     """
     digest = F.sha2(F.coalesce(payload, F.lit("")), 256)
-    known = pages.select("page_id", "url", payload, digest.alias("_digest"))
+    known = pages.select(F.col("page_id").cast("bigint"), "url", payload, digest.alias("_digest"))
     keepers = (
         known.groupBy("_digest").agg(F.max("page_id").alias("_keeper"), F.count("*").alias("_n")).where("_n > 1")
     )
@@ -96,32 +96,20 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     Takes ``page_id, url``, the payload text and ``refers_to``, in this order.
     """
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out = None
-        for batch in batches:
-            done = []
-            ids = (batch[c].astype(object).where(batch[c].notna(), None) for c in batch.columns)
-            for page_id, url, text, refers_to in zip(*ids):
-                if out is None:
-                    name, size, count, gzip = f"{uuid.uuid4().hex}.warc.gz", 0, 0, zlib.compressobj(LEVEL, wbits=GZIP)
-                    out = _open(folder, name, "wb")
-                record = record_bytes(page_id, url, (text or "").encode(), refers_to)
-                out.write(gzip.compress(record))
-                size, count = size + len(record), count + 1
-                if size >= ARCHIVE_BYTES:
-                    out.write(gzip.flush())
-                    out.close()
-                    done.append((name, count))
-                    out = None
-            if done:
-                yield pd.DataFrame(done, columns=["archive", "records"])
-        if out is not None:
-            out.write(gzip.flush())
-            out.close()
-            yield pd.DataFrame([(name, count)], columns=["archive", "records"])
-
-    columns = [F.col(c).cast("bigint") if c in ("page_id", "refers_to") else F.col(c) for c in pages.columns]
-    return stage_table(pages.select(columns).mapInPandas(run, "archive string, records bigint"), "warc-archives")
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for first in rows:
+            name, size, count, gzip = f"{uuid.uuid4().hex}.warc.gz", 0, 0, zlib.compressobj(LEVEL, wbits=GZIP)
+            with _open(folder, name, "wb") as out:
+                for page_id, url, text, refers_to in chain([first], rows):
+                    record = record_bytes(page_id, url, (text or "").encode(), refers_to)
+                    out.write(gzip.compress(record))
+                    size, count = size + len(record), count + 1
+                    if size >= ARCHIVE_BYTES:
+                        break
+                out.write(gzip.flush())
+            yield name, count
+
+    return stage_table(stream_rows(pages, run, "archive string, records bigint"), "warc-archives")
 
 
 def inflate(file: BinaryIO) -> Iterator[bytes]:
@@ -170,22 +158,25 @@ def normalise_archives(archives: DataFrame, source: str, target: str) -> DataFra
     """
     names = archives.select("archive")
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for old in batch.archive:
-                name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
-                with _open(source, old, "rb") as file, _open(target, name, "wb") as out, _open(target, f"{name}.idx", "wb") as index:
-                    for record in split_records(inflate(file)):
-                        gzip = zlib.compressobj(LEVEL, wbits=GZIP)
-                        member = gzip.compress(record) + gzip.flush()
-                        out.write(member)
-                        line = {"archive": name, "offset": offset, "length": len(member)}
-                        index.write(json.dumps(line).encode() + b"\n")
-                        offset += len(member)
-                yield pd.DataFrame({"archive": [name]})
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (old,) in rows:
+            name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
+            with (
+                _open(source, old, "rb") as file,
+                _open(target, name, "wb") as out,
+                _open(target, f"{name}.idx", "wb") as index,
+            ):
+                for record in split_records(inflate(file)):
+                    gzip = zlib.compressobj(LEVEL, wbits=GZIP)
+                    member = gzip.compress(record) + gzip.flush()
+                    out.write(member)
+                    line = {"archive": name, "offset": offset, "length": len(member)}
+                    index.write(json.dumps(line).encode() + b"\n")
+                    offset += len(member)
+            yield (name,)
 
     dealt = names.repartition(max(1, names.count()))  # a task for each archive
-    return stage_table(dealt.mapInPandas(run, "archive string"), "warc-normalised")
+    return stage_table(stream_rows(dealt, run, "archive string"), "warc-normalised")
 
 
 INDEX = "archive string, offset bigint, length bigint"
@@ -194,7 +185,7 @@ INDEX = "archive string, offset bigint, length bigint"
 def read_index(archives: DataFrame, folder: str) -> DataFrame:
     """The sidecar indexes of the listed archives, a row for each record."""
     index = archives.sparkSession.read.schema(INDEX).option("pathGlobFilter", "*.idx").json(folder)
-    return index.join(archives.select("archive"), "archive", "left_semi")
+    return index.join(archives.select("archive"), "archive", "left_semi")  # not those of lost attempts
 
 
 RECORD = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
