@@ -23,12 +23,14 @@ from wattrise.llm.common import stage_table
 #: Directions; an even number has a closed chi-square distribution.
 DIRECTIONS = 8
 #: Chance at which a nearer vector beyond the visited leaves counts as ruled out.
-CONFIDENCE = 0.9
+CONFIDENCE = 0.5
 #: Vectors that the upper tree is fitted on at most; every vector is indexed.
 SAMPLE_ROWS = 20_000
 CELL_ROWS = 8_192
 MAX_CELLS = 4_096
-LEAF_ROWS = 32
+LEAF_ROWS = 128
+#: A matrix product may differ from the exact sum by this much.
+ROUNDING = 1e-9
 
 
 def chi_square(x: np.ndarray | float, degrees: int = DIRECTIONS) -> np.ndarray | float:
@@ -108,9 +110,13 @@ class Cell:
             if gap > 0 and chi_square(gap / max(bound, 1e-300)) >= CONFIDENCE:
                 break
             rows = np.concatenate([np.arange(self.ends[x], self.ends[x + 1]) for x in order[done : done + step]])
-            cosines = (self.vectors[rows] * vector).sum(axis=1) / (self.norms[rows] * norm)
-            keep = self.ids[rows] != own
-            best = sorted([*best, *zip((-cosines[keep]).tolist(), self.ids[rows][keep].tolist())])[:k]
+            rough = self.vectors[rows] @ vector / (self.norms[rows] * norm)
+            floor = -best[-1][0] if len(best) == k else -np.inf
+            if len(rows) > k + 1:  # own vector may be among them
+                floor = max(floor, np.partition(rough, -k - 1)[-k - 1])
+            near = rows[(rough >= floor - ROUNDING) & (self.ids[rows] != own)]
+            cosines = (self.vectors[near] * vector).sum(axis=1) / (self.norms[near] * norm)
+            best = sorted([*best, *zip((-cosines).tolist(), self.ids[near].tolist())])[:k]
             if len(best) == k:
                 bound = min(bound, max(0.0, 2 + 2 * best[-1][0]))
             done, step = done + step, min(2 * step, 64)
