@@ -92,7 +92,8 @@ def repeated_passages(
     source = df.select(F.col(key).cast("bigint"), text)
     units = stage_table(map_rows(source, start, "digest bigint, doc bigint, word int, a int, b int"), "units")
     kept = units.groupBy("digest").agg(F.min("doc").alias("kept_doc"), F.max("doc").alias("last"))
-    kept = kept.where("kept_doc < last").select("digest", "kept_doc")
+    # Written, so that the join reads it plainly and Spark can split a digest that many share.
+    kept = stage_table(kept.where("kept_doc < last").select("digest", "kept_doc"), "repeated-units")
     later = units.join(kept, "digest").where("doc > kept_doc").select("doc", "word", "a", "b", "kept_doc").distinct()
     by_doc = Window.partitionBy("doc").orderBy("word", "a", "b", "kept_doc")
     joined = later.withColumn("new", F.col("word") > F.coalesce(F.lag("word").over(by_doc), F.lit(-UNIT_WORDS)) + UNIT_WORDS)
