@@ -67,10 +67,13 @@ def test_ramp_rows_are_ints(spark):
     assert got == [(i, i % 3, 2 * i) for i in range(30)]
 
 
-def test_requested_parallelism_cuts_runs_without_changing_values(spark, monkeypatch):
-    from wattrise.sources import generator
+def test_many_small_runs_share_few_tasks(spark):
+    runs = _runs(spark, [(k, "half_hourly", 3, 2, k) for k in range(300)])
+    readings = synthetic_readings(runs)
+    assert readings.count() == 600 and readings.rdd.getNumPartitions() == 1
 
-    monkeypatch.setattr(generator, "MIN_CHUNK_ROWS", 10)
+
+def test_requested_parallelism_cuts_runs_without_changing_values(spark):
     plain = _runs(spark, [(1, "half_hourly", 7, 1001, 42), (2, "ramp", None, 5, 1)])
     rows = [(1, "half_hourly", 7, 1001, 42, 64, None), (2, "ramp", None, 5, 1, 64, None)]
     requested = spark.createDataFrame(rows, RUNS)

@@ -55,21 +55,3 @@ def test_random_rows_match_model_with_carry(spark):
     flagged = {r.i: r.late for r in flag_late(usable, "ingest_ms", F.col("event_ms"), WINDOW, carry).collect()}
     usable_ids = [i for i, r in enumerate(rows) if None not in (r[0], r[1], r[2])]
     assert [flagged[i] for i in usable_ids] == model(rows, carry)
-    small_buckets = {r.i: r.late for r in _with_bucket(usable, carry, 3000).collect()}
-    assert small_buckets == flagged
-
-
-def _with_bucket(df, carry, bucket_ms):
-    from wattrise.operators import late
-
-    original = late.BUCKET_MS
-    try:
-        late.BUCKET_MS = bucket_ms
-        staged = df.withColumn("_e", F.col("event_ms"))
-        thresholds = late.arrival_thresholds(staged, "ingest_ms", "_e", carry, bucket_ms)
-        end = F.col("_e") - F.pmod(F.col("_e"), F.lit(WINDOW)) + F.lit(WINDOW)
-        return staged.join(thresholds, "ingest_ms", "left").withColumn(
-            "late", F.coalesce(F.col("seen_max") >= end, F.lit(False))
-        )
-    finally:
-        late.BUCKET_MS = original

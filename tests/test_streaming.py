@@ -166,3 +166,43 @@ def test_stream_jobs_match_sql_on_dirty_tables(spark, job, sql):
 
     tables_dir = data_dir("odd")
     assert_same(getattr(jobs, job)(spark, tables_dir).toPandas(), _duck(tables_dir, getattr(jobs, sql)))
+
+
+def test_batches_without_a_usable_reading_and_an_interrupted_one(spark, scratch_dir):
+    """The readings are made up; the leftover folder stands for a write that was cut off."""
+    def batch(*rows):
+        return spark.createDataFrame(rows, READINGS_SCHEMA)
+
+    admission = readings_admission(scratch_dir)
+    admission(batch((None, 1, 1.0, 1), (None, None, None, 2)), 0)
+    readings_admission(scratch_dir)(batch(), 1)
+    half = batch((1, ms(at(1)), 10.0, 3))
+    half.write.parquet(f"{scratch_dir}/unfinished/batch-000000000002/late=false")
+    readings_admission(scratch_dir)(batch((1, ms(at(1)), 10.0, 3), (1, ms(at(2)), 20.0, 4)), 2)
+    admitted = spark.read.parquet(admission.admitted_glob())
+    assert sorted(r.power for r in admitted.collect()) == [10.0, 20.0]
+
+
+def test_a_timed_out_generator_stream_gives_no_partial_result(spark):
+    from wattrise.streaming.generator import run_until
+
+    query = spark.readStream.format("rate").load().writeStream.format("noop").start()
+    with pytest.raises(TimeoutError):
+        run_until(query, 10**9, timeout_seconds=1)
+    assert not query.isActive
+
+
+def test_an_endless_run_starts_with_the_batch_readings(spark, scratch_dir):
+    from wattrise.sources.generator import synthetic_readings
+    from wattrise.streaming.generator import generated_stream, run_until
+
+    schema = "run_id long, preset string, houses int, events long, random_key long, parallelism int, requested_at timestamp"
+    endless = spark.createDataFrame([(1, "hourly", 10, 2**63 - 1, 5, None, None)], schema)
+    columns = ["run_id", "event_index", "house_id", "ts", "power"]
+    stream = generated_stream(spark, endless, 50).select(columns).writeStream.format("parquet")
+    options = {"path": f"{scratch_dir}/out", "checkpointLocation": f"{scratch_dir}/state"}
+    for ticks in (100, 100):  # stopped and resumed
+        run_until(stream.options(**options).start(), ticks)
+    found = sorted(spark.read.parquet(f"{scratch_dir}/out").collect())
+    ended = spark.createDataFrame([(1, "hourly", 10, len(found), 5, None, None)], schema)
+    assert len(found) > 200 and found == sorted(synthetic_readings(ended).select(columns).collect())

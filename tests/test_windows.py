@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import READINGS, at, ms
-from wattrise.functions.mean import exact_mean
+from wattrise.functions.mean import exact_mean, exact_mean_from, exact_mean_inputs
 from wattrise.operators.windows import tumbling_average
 from wattrise.plans.readings import household_averages
 from wattrise.sources.generator import ramp_readings
@@ -120,3 +121,23 @@ def test_huge_values_never_overflow_the_exact_sum(spark):
     assert _mean_of(spark, [1e300, 1e300, 1.0]) == (2e300 + 1.0) / 3
     assert _mean_of(spark, [-1e300, 5e18, 1e-300]) == (-1e300 + 5e18) / 3
     assert _mean_of(spark, [9.3e18] * 3) == 9.3e18
+
+
+@pytest.mark.parametrize("inputs", [False, True])
+def test_mean_of_large_values_is_right_under_any_partitioning(spark, inputs):
+    rows = [(1, 9e14)] * 2000 + [(2, x) for x in [1e16, 3.0, -1e16, 1e16 + 2, 0.1, 7e15, 1e9, -1e9] * 5] + [(3, 1.5e9)] * 3
+    rows += [(4, 1e300), (4, 1e300), (5, 2.5), (5, 1e21)]
+    table = spark.createDataFrame(rows, "k int, v double")
+    found = set()
+    for n in (1, 3, 16):
+        cut = table.repartition(n)
+        if inputs:
+            means = cut.select("k", "v", *exact_mean_inputs("v")).groupBy("k").agg(exact_mean_from("v").alias("m"))
+        else:
+            means = cut.groupBy("k").agg(exact_mean("v").alias("m"))
+        found.add(tuple(sorted(map(tuple, means.collect()))))
+    assert len(found) == 1
+    means = dict(found.pop())
+    mixed = [v for k, v in rows if k == 2]
+    assert means[1] == 9e14 and means[3] == 1.5e9 and means[4] == 1e300 and means[5] == 5e20
+    assert means[2] == pytest.approx(float(sum(map(Fraction, mixed)) / len(mixed)), rel=1e-15)

@@ -14,8 +14,10 @@ same under any partitioning and row order, run inside whole-stage code
 generation, and combine map-side, so a household holding a third of all rows
 still reduces to one buffer per task before the shuffle. Only once per group
 are the totals carried into a decimal and divided by the count, giving the mean
-rounded once. Values of magnitude 10^15 or more or below 2^-60 (other than
-zero), or a total overflow, fall back to a plain double sum for that group only.
+rounded once. Values from 10^9 up to 10^22 are rare and summed as decimals instead,
+which is as independent of their order and leaves the 64-bit totals no room to
+overflow. Only a group with larger values, or with some below 2^-60 other than
+zero, falls back to a plain double sum.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Finite values at or above this magnitude, or non-zero below the smallest, skip
-#: the exact sum (the limbs hold every such value exactly).
-EXACT_LIMIT = 1e15
+#: Finite values below this magnitude, and zero or not below the smallest, are summed
+#: in limbs, which hold each of them exactly; larger ones up to LARGE_LIMIT as decimals.
+EXACT_LIMIT = 1e9
+LARGE_LIMIT = 1e22
+LARGE_DECIMAL = "decimal(38,9)"
 EXACT_SMALLEST = 2.0**-60
 #: Bits per fraction limb and number of limbs.
 LIMB_BITS = 28
@@ -67,8 +71,8 @@ def _combine(totals: list[Column], count: Column) -> Column:
         fraction = ((fraction + carried[i].cast(FRACTION_DECIMAL)) / F.lit(2**LIMB_BITS).cast("decimal(10,0)")).cast(
             FRACTION_DECIMAL
         )
-    fine_total = carried[0].cast(FRACTION_DECIMAL) + fraction
-    coarse_total = (carried[0].cast(TOTAL_DECIMAL) + fraction.cast(TOTAL_DECIMAL)).cast(TOTAL_DECIMAL)
+    fine_total = carried[0].try_cast(FRACTION_DECIMAL) + fraction
+    coarse_total = (carried[0].try_cast(TOTAL_DECIMAL) + fraction.cast(TOTAL_DECIMAL)).cast(TOTAL_DECIMAL)
     per_row = count.cast("decimal(20,0)")
     # Totals below 10^8 keep 29 fractional digits, so small means stay exact to
     # far below one unit in the last place; larger totals keep 20.
@@ -82,8 +86,13 @@ def _in_exact_range(v: Column) -> Column:
     return finite & (F.abs(v) < F.lit(EXACT_LIMIT)) & ((v == 0) | (F.abs(v) >= F.lit(EXACT_SMALLEST)))
 
 
-def _finish(v: Column, totals: list[Column], n_exact: Column) -> Column:
-    """The mean from the value column, the limb totals and the count of exact-path rows."""
+def _large(v: Column) -> Column:
+    """A value too large for the limbs as a decimal; null for all others."""
+    return F.when((F.abs(v) >= F.lit(EXACT_LIMIT)) & (F.abs(v) < F.lit(LARGE_LIMIT)), v.cast(LARGE_DECIMAL))
+
+
+def _finish(v: Column, totals: list[Column], n_exact: Column, large: Column) -> Column:
+    """The mean from the values, the limb totals, the count of rows in limbs and the large values."""
     is_nan = F.isnan(v)
     pos_inf = v == F.lit(float("inf"))
     neg_inf = v == F.lit(float("-inf"))
@@ -93,10 +102,11 @@ def _finish(v: Column, totals: list[Column], n_exact: Column) -> Column:
     n_neg = F.count_if(neg_inf)
     n = F.count(v)
     dbl_sum = F.sum(F.when(finite, v))
-    exact_ok = n_exact == F.count_if(finite)
-    for total in totals:
-        exact_ok = exact_ok & total.isNotNull()
-    mean = _combine(totals, n)
+    n_large, large_total = F.count(large), F.try_sum(large)
+    exact_ok = n_exact + n_large == F.count_if(finite)
+    small_total = F.coalesce(_combine(totals, F.lit(1)), F.lit(0.0)).try_cast(LARGE_DECIMAL)
+    with_large = (F.try_add(large_total, small_total) / n.cast("decimal(20,0)")).cast("double")
+    mean = F.when(n_large == 0, _combine(totals, n)).otherwise(with_large)
     exact_ok = exact_ok & mean.isNotNull()
     return (
         F.when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
@@ -119,7 +129,7 @@ def exact_mean(value: str | Column) -> Column:
     v = F.col(value) if isinstance(value, str) else value
     in_range = _in_exact_range(v)
     totals = [F.try_sum(F.when(in_range, part).cast("long")) for part in _limbs(v)]
-    return _finish(v, totals, F.count_if(in_range))
+    return _finish(v, totals, F.count_if(in_range), _large(v))
 
 
 def exact_mean_inputs(value: str, prefix: str = "_limb") -> list[Column]:
@@ -131,13 +141,14 @@ def exact_mean_inputs(value: str, prefix: str = "_limb") -> list[Column]:
     """
     v = F.col(value)
     in_range = _in_exact_range(v)
-    return [F.when(in_range, part).cast("long").alias(f"{prefix}{i}") for i, part in enumerate(_limbs(v))]
+    limbs = [F.when(in_range, part).cast("long").alias(f"{prefix}{i}") for i, part in enumerate(_limbs(v))]
+    return [*limbs, _large(v).alias(f"{prefix}_large")]
 
 
 def exact_mean_from(value: str, prefix: str = "_limb") -> Column:
     """Aggregate expression: :func:`exact_mean` over limbs added by :func:`exact_mean_inputs`."""
     totals = [F.try_sum(F.col(f"{prefix}{i}")) for i in range(LIMBS + 1)]
-    return _finish(F.col(value), totals, F.count(F.col(f"{prefix}0")))
+    return _finish(F.col(value), totals, F.count(F.col(f"{prefix}0")), F.col(f"{prefix}_large"))
 
 
 def integer_mean(value: str | Column) -> Column:

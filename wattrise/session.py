@@ -33,10 +33,13 @@ def scratch_root(spark: SparkSession, name: str) -> str:
 
     Jobs write their intermediate and output tables here so that lineage is cut
     by durable files that survive the loss of an executor. The folder must be
-    shared storage, so it is read from the session and never invented locally:
-    the checkpoint folder when one is named, else the session's warehouse folder.
+    shared storage, so it is the checkpoint folder that the session names. Only a
+    session with a ``local`` master, all in one process, may do without one and use
+    its warehouse folder.
     """
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    root = checkpoint_dir(spark)
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     return f"{root.rstrip('/')}/wattrise/{name}-{uuid.uuid4().hex[:12]}"

@@ -37,8 +37,6 @@ PRESETS = {"hourly": (10, HOUR_MS), "half_hourly": (None, HALF_HOUR_MS), "ramp":
 
 #: Largest number of indices one generation task expands at a time.
 CHUNK_ROWS = 1_000_000
-#: Fewest indices worth a task of their own when honouring a requested parallelism.
-MIN_CHUNK_ROWS = 100_000
 
 
 def normalized_preset(preset: Column) -> Column:
@@ -80,23 +78,20 @@ def run_indices(spark_runs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
     """One row per run and index ``event_index`` from 0 to ``events - 1``.
 
     Each run is cut into even chunks: enough that none exceeds ``chunk_rows``
-    indices, and as many as its requested ``parallelism`` as long as each chunk
-    keeps at least ``MIN_CHUNK_ROWS`` indices (smaller tasks cost more to
-    schedule than to run). The chunk
-    rows are dealt round robin over as many tasks as there are chunks, and each
-    task expands its chunks. The chunk count is one small aggregate over the
-    run requests. The values never depend on the cut.
+    indices, and as many as its requested ``parallelism``. The chunk rows are dealt
+    round robin over as many tasks as the total of all indices needs, or as the most
+    divided run asks for, so many small runs share few tasks. The values never
+    depend on the cut.
     """
     runs = spark_runs.where(F.col("events") > 0)
     needed = F.ceil(F.col("events") / F.lit(chunk_rows)).cast("long")
-    worth = F.greatest(F.lit(1).cast("long"), F.floor(F.col("events") / F.lit(MIN_CHUNK_ROWS)).cast("long"))
-    requested = F.least(F.coalesce(F.col("parallelism").cast("long"), F.lit(1).cast("long")), worth)
+    requested = F.coalesce(F.col("parallelism").cast("long"), F.lit(1).cast("long"))
     n_chunks = F.least(F.col("events"), F.greatest(needed, requested))
     chunks = runs.withColumn("_chunks", n_chunks).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_chunks") - 1))
     )
-    total = chunks.count()
-    if total == 0:
+    size = runs.agg(F.sum(F.col("events").cast("decimal(38,0)")).alias("rows"), F.max(n_chunks).alias("most")).first()
+    if not size.rows:
         return runs.withColumn("event_index", F.lit(None).cast("long")).where(F.lit(False))
     # Even split in exact integer arithmetic: every chunk gets ``events div chunks``
     # indices and the first ``events mod chunks`` chunks one more.
@@ -106,7 +101,7 @@ def run_indices(spark_runs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
     lo = chunk * base + F.least(chunk, extra)
     hi = lo + base + F.when(chunk < extra, 1).otherwise(0) - 1
     return (
-        chunks.repartition(int(total))
+        chunks.repartition(max(int(size.most), -(-int(size.rows) // chunk_rows)))
         .withColumn("event_index", F.explode(F.sequence(lo, hi)))
         .drop("_chunk", "_chunks")
     )

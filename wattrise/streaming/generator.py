@@ -33,19 +33,20 @@ from pyspark.sql.streaming import StreamingQuery
 from wattrise.functions.mean import exact_mean_from, exact_mean_inputs
 from wattrise.session import ensure_utc, scratch_root, shuffle_partitions
 from wattrise.sources.tables import read_runs
-from wattrise.sources.generator import BASE_MS, CHUNK_ROWS, random_power, reading_time, valid_runs
+from wattrise.sources.generator import BASE_MS, random_power, reading_time, valid_runs
 from wattrise.streaming.pipeline import rising_alert_stream, use_rocksdb
 
 #: Tick time advances one second per tick index.
 TICK_MS = 1000
 WINDOW_MS = 6 * 3_600_000
+#: Parts that the runs are dealt over; a micro-batch joins them in as many tasks.
+RUN_PARTS = 64
 
 
-def run_chunks(runs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Valid runs, one row per chunk of ``chunk_rows`` indices they cover."""
+def spread_runs(runs: DataFrame) -> DataFrame:
+    """Valid runs, dealt over ``RUN_PARTS`` parts that ticks are joined with."""
     valid = valid_runs(runs).where(F.col("events") > 0)
-    n_chunks = F.ceil(F.col("events") / F.lit(chunk_rows)).cast("long")
-    return valid.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
+    return valid.withColumn("_part", F.pmod(F.xxhash64("run_id"), F.lit(RUN_PARTS)).cast("int"))
 
 
 def tick_stream(spark: SparkSession, rows_per_second: int, partitions: int | None = None) -> DataFrame:
@@ -60,14 +61,16 @@ def tick_stream(spark: SparkSession, rows_per_second: int, partitions: int | Non
     ).withWatermark("tick_time", "0 seconds")
 
 
-def generated_stream(
-    spark: SparkSession, runs: DataFrame, rows_per_second: int, chunk_rows: int = CHUNK_ROWS
-) -> DataFrame:
-    """Readings of every valid run as a stream, ``event_index`` order within a run."""
-    ticks = tick_stream(spark, rows_per_second).withColumn(
-        "_chunk", F.floor(F.col("event_index") / F.lit(chunk_rows)).cast("long")
-    )
-    joined = ticks.join(run_chunks(runs, chunk_rows), "_chunk").where(F.col("event_index") < F.col("events"))
+def generated_stream(spark: SparkSession, runs: DataFrame, rows_per_second: int) -> DataFrame:
+    """Readings of every valid run as a stream, ``event_index`` order within a run.
+
+    A tick yields the reading of that index in every run that still goes on, so each
+    tick is copied once for each part of the runs and joined there. Runs may be of any
+    length, up to one that never ends.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(RUN_PARTS - 1)))
+    ticks = tick_stream(spark, rows_per_second).withColumn("_part", parts)
+    joined = ticks.join(spread_runs(runs), "_part").where(F.col("event_index") < F.col("events"))
     i = F.col("event_index")
     power = F.when(F.col("preset") == "ramp", (i * 2).cast("double")).otherwise(random_power(F.col("random_key"), i))
     return joined.select(
@@ -111,21 +114,28 @@ def generated_averages(readings: DataFrame) -> DataFrame:
     )
 
 
-def run_until(query: StreamingQuery, ticks: int, poll_seconds: float = 0.5, timeout_seconds: float = 3600) -> None:
+def run_until(
+    query: StreamingQuery, ticks: int, poll_seconds: float = 0.5, timeout_seconds: float | None = None
+) -> None:
     """Let a tick-driven query run until it has read more than ``ticks`` ticks.
 
     Callers pass the last tick they need plus two batches' worth, so the
     watermark has moved past it and the windows it closes have been written.
+    Where a time limit is given and passes first, the query is stopped and
+    ``TimeoutError`` raised, as what it has written so far is no whole result.
     """
     seen: dict[int, int] = {}
-    deadline = time.time() + timeout_seconds
-    while time.time() < deadline:
+    deadline = None if timeout_seconds is None else time.time() + timeout_seconds
+    while True:
         for progress in query.recentProgress:
             seen[progress["batchId"]] = int(progress.get("numInputRows", 0))
         if sum(seen.values()) > ticks:
             break
         if query.exception() is not None:
             raise query.exception()
+        if deadline is not None and time.time() >= deadline:
+            query.stop()
+            raise TimeoutError(f"the stream read {sum(seen.values())} of {ticks} ticks in {timeout_seconds} s")
         time.sleep(poll_seconds)
     # Stop between two micro-batches rather than interrupting one.
     settle = time.time() + 30
