@@ -40,6 +40,8 @@ CHECKS = [
     (generated.generated_rising_alerts, generated.GENERATED_RISING_ALERTS_SQL),
     (late.late_reading_drops, late.LATE_READING_DROPS_SQL),
     (late.late_feed_drops, late.LATE_FEED_DROPS_SQL),
+    (late.live_alert_audit, late.LIVE_ALERT_AUDIT_SQL),
+    (published.rising_average_sequences, published.RISING_AVERAGE_SEQUENCES_SQL),
 ]
 
 

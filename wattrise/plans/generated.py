@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattrise.functions.layouts import reading_line
-from wattrise.operators.patterns import rising_alerts
+from wattrise.operators.patterns import rising_alerts, time_block
 from wattrise.operators.windows import tumbling_average
 from wattrise.session import ensure_utc, scratch_root
 from wattrise.sinks.files import write_and_read, write_text
@@ -82,7 +82,7 @@ def generated_alert_job(
     readings = write_and_read(spark, synthetic_rows(runs), f"{out_dir}/readings")
     averages = tumbling_average(readings, RUN_HOUSE, "ts", "power", "6 hours")
     averages = write_and_read(spark, averages, f"{out_dir}/averages", partitions)
-    alerts = rising_alerts(averages, RUN_HOUSE, partitions=partitions)
+    alerts = rising_alerts(averages, RUN_HOUSE, partitions=partitions, block=time_block())
     return write_and_read(spark, alerts, f"{out_dir}/alerts")
 
 

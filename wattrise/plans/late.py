@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattrise.operators.late import flag_late
+from wattrise.operators.late import flag_late, window_closings
+from wattrise.operators.patterns import rising_alerts
 from wattrise.operators.readings import usable
 from wattrise.operators.windows import size_ms
-from wattrise.session import ensure_utc
+from wattrise.plans.readings import RISING_AVERAGE_ALERTS_SQL, household_averages
+from wattrise.session import ensure_utc, scratch_root
+from wattrise.sinks.files import write_and_read
 from wattrise.sources.feed import accepted_frames, parse_frames
 from wattrise.plans.feed import FEED_LINE_INGEST_SQL
 from wattrise.sources.tables import read_feed, read_readings
@@ -48,6 +51,26 @@ def late_feed_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def live_alert_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live job's alerts beside those over all readings, one row for each window with either.
+
+    ``live_power`` is null where late readings kept the live job from an alert,
+    ``full_power`` where their loss caused one. ``raised_ms`` is the arrival that closed
+    the live alert's window; null where only the end of the input does.
+    """
+    ensure_utc(spark)
+    out = scratch_root(spark, "live_alert_audit")
+    flagged = write_and_read(spark, late_readings(read_readings(spark, tables_dir)), f"{out}/flagged")
+    by = ["house_id", "window_start", "window_end"]
+    live = rising_alerts(household_averages(flagged.where("not late"))).withColumnRenamed("power", "live_power")
+    full = rising_alerts(household_averages(flagged)).withColumnRenamed("power", "full_power")
+    start = F.timestamp_millis(F.col("event_ms") - F.pmod("event_ms", F.lit(WINDOW_MS)))
+    closings = window_closings(flagged.withColumn("window_start", start), "ingest_ms", "window_start")
+    return live.join(full, by, "full").join(closings, "window_start", "left").select(
+        *by, "live_power", "full_power", F.when(F.col("live_power").isNotNull(), F.col("closed")).alias("raised_ms")
+    )
+
+
 #: Late readings by brute force (every earlier arrival), in DuckDB SQL.
 LATE_READING_DROPS_SQL = """
 WITH v AS (
@@ -112,3 +135,17 @@ FROM v JOIN seen USING (received_ms)
 WHERE seen.seen_max IS NULL
    OR seen.seen_max < epoch_ms(v.ts) - (((epoch_ms(v.ts) % 21600000) + 21600000) % 21600000) + 21600000
 """
+
+#: Live and full alerts side by side, the live ones over admitted readings, in DuckDB SQL.
+LIVE_ALERT_AUDIT_SQL = f"""
+WITH full_alerts AS ({RISING_AVERAGE_ALERTS_SQL}),
+live_alerts AS ({RISING_AVERAGE_ALERTS_SQL.replace("meter_readings", f"({ADMITTED_READINGS_SQL})")}),
+arrivals AS (
+  SELECT event_ms, ingest_ms FROM meter_readings
+  WHERE house_id IS NOT NULL AND event_ms IS NOT NULL AND power IS NOT NULL
+)
+SELECT house_id, window_start, window_end, l.power AS live_power, f.power AS full_power,
+       CASE WHEN l.power IS NOT NULL THEN
+         (SELECT min(ingest_ms) FROM arrivals WHERE event_ms >= epoch_ms(window_end)) END AS raised_ms
+FROM live_alerts l FULL JOIN full_alerts f USING (house_id, window_start, window_end)
+"""

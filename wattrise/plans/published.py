@@ -8,7 +8,7 @@ ascending with NaN last; the rising pattern runs over that sequence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattrise.functions.layouts import average_line
@@ -53,6 +53,29 @@ def rising_match_steps(spark: SparkSession, tables_dir: str, partitions: int | N
     return steps_from_matches(matches_over_published(read_averages(spark, tables_dir), partitions))
 
 
+def rising_average_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole rising sequences over the published averages, where alerts report each further window.
+
+    A sequence is a longest stretch of a household's successive entries that are
+    positive and strictly rising; those of at least four entries are listed.
+    """
+    ensure_utc(spark)
+    entries = Window.partitionBy("house_id").orderBy("window_start", "avg_power", "window_end")
+    value = F.col("avg_power")
+    before = F.lag(value).over(entries)
+    goes_on = F.coalesce((before > 0) & (value > before) & ~F.isnan(value), F.lit(False))
+    rows = read_averages(spark, tables_dir).where(F.col("window_start").isNotNull() & value.isNotNull())
+    rows = rows.withColumn("_new", (~goes_on).cast("long")).withColumn("_run", F.sum("_new").over(entries.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = rows.where((value > 0) & ~F.isnan(value)).groupBy("house_id", "_run").agg(
+        F.min("window_start").alias("sequence_start"),
+        F.max("window_end").alias("sequence_end"),
+        F.count("*").alias("entries"),
+        F.min(value).alias("first_avg"),
+        F.max(value).alias("last_avg"),
+    )
+    return runs.where("entries >= 4").drop("_run")
+
+
 def average_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published averages as ``OperationContext [...]`` lines."""
     ensure_utc(spark)
@@ -91,3 +114,20 @@ SELECT house_id, s1 AS first_start, a1 AS first_avg, s2 AS second_start, a2 AS s
        s3 AS third_start, a3 AS third_avg, window_start AS fourth_start, avg_power AS fourth_avg
 FROM ({_PUBLISHED_STEPS_SQL}) {_RISING}
 """
+
+#: Longest rising stretches of at least four published averages, in DuckDB SQL.
+RISING_AVERAGE_SEQUENCES_SQL = """
+WITH entries AS (
+  SELECT *, row_number() OVER w AS n, lag(avg_power) OVER w AS before
+  FROM window_averages WHERE window_start IS NOT NULL AND avg_power IS NOT NULL
+  WINDOW w AS (PARTITION BY house_id ORDER BY window_start, avg_power, window_end)
+), cut AS (
+  SELECT *, max(CASE WHEN before > 0 AND NOT isnan(before) AND NOT isnan(avg_power) AND avg_power > before
+                     THEN 0 ELSE n END) OVER (PARTITION BY house_id ORDER BY n) AS first
+  FROM entries
+)
+SELECT house_id, min(window_start) AS sequence_start, max(window_end) AS sequence_end, count(*) AS entries,
+       min(avg_power) AS first_avg, max(avg_power) AS last_avg
+FROM cut WHERE avg_power > 0 AND NOT isnan(avg_power)
+GROUP BY house_id, first HAVING count(*) >= 4
+"""
