@@ -26,7 +26,8 @@ CHUNK_BITS = 9
 #: Most entries of a task's word and chunk tables; a full table starts anew.
 WORD_ENTRIES = 700_000
 CHUNK_ENTRIES = 24_000
-#: The tokenizer always parts letters from these marks, so they are encoded apart.
+#: The tokenizer always parts letters from these marks, so they are encoded apart. Letters
+#: whose lower case ends in an accent of its own (as that of İ) are not: it joins the marks.
 TRAILING_MARKS = b".,;:!?*#&$%"
 
 
@@ -58,7 +59,7 @@ class ChunkEncoder:
         table, split, new = self._words, {}, set()
         for word in words:
             letters = word.rstrip(TRAILING_MARKS)
-            if letters and len(letters) < len(word) and letters.decode().isalpha():
+            if letters and len(letters) < len(word) and letters.decode().lower().isalpha():
                 parts = (letters.lower(), word[len(letters) :])
             else:
                 parts = (word,)
