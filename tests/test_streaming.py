@@ -16,7 +16,8 @@ from wattrise.plans.readings import household_averages
 from wattrise.sources.replay import replay_stream, stage_replay
 from wattrise.sources.tables import AVERAGES_SCHEMA, READINGS_SCHEMA
 from wattrise.streaming.jobs import current_alerts, published_alert_changes, readings_admission
-from wattrise.streaming.pipeline import WindowAlertPipeline, use_rocksdb
+from wattrise.sinks.streams import append_to_folder
+from wattrise.streaming.pipeline import WindowAlertPipeline
 
 
 def _readings(spark):
@@ -71,7 +72,6 @@ def test_stream_equals_batch_across_restart(spark, scratch_dir):
 
 
 def test_published_averages_in_any_order(spark, scratch_dir):
-    use_rocksdb(spark)
     rows = averages_rows(1, [1, 2, 3, 4, 5, None, 6]) + averages_rows(2, [1, 2, 3, 4])
     rng = random.Random(5)
     rng.shuffle(rows)
@@ -80,14 +80,7 @@ def test_published_averages_in_any_order(spark, scratch_dir):
     df = spark.createDataFrame(rows, AVERAGES)
     folder = stage_replay(spark, df, f"{scratch_dir}/replay", 4)
     changes = published_alert_changes(replay_stream(spark, folder, AVERAGES_SCHEMA))
-    (
-        changes.writeStream.format("parquet")
-        .option("checkpointLocation", f"{scratch_dir}/ck")
-        .option("path", f"{scratch_dir}/changes")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    append_to_folder(changes, scratch_dir, "changes").awaitTermination()
     got = sorted(current_alerts(spark.read.parquet(f"{scratch_dir}/changes")).collect())
     assert got == sorted(alerts_from_matches(matches_over_published(df)).collect())
 
@@ -155,6 +148,8 @@ STREAM_CHECKS = [
     ("stream_window_averages", "STREAM_WINDOW_AVERAGES_SQL"),
     ("rising_average_alerts_stream", "RISING_AVERAGE_ALERTS_STREAM_SQL"),
     ("feed_rising_alerts_stream", "FEED_RISING_ALERTS_STREAM_SQL"),
+    ("feed_window_averages_stream", "FEED_WINDOW_AVERAGES_STREAM_SQL"),
+    ("reading_admission_progress", "READING_ADMISSION_PROGRESS_SQL"),
 ]
 
 
@@ -186,7 +181,7 @@ def test_batches_without_a_usable_reading_and_an_interrupted_one(spark, scratch_
 def test_a_timed_out_generator_stream_gives_no_partial_result(spark):
     from wattrise.streaming.generator import run_until
 
-    query = spark.readStream.format("rate").load().writeStream.format("noop").start()
+    query = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 10).load().writeStream.format("noop").start()
     with pytest.raises(TimeoutError):
         run_until(query, 10**9, timeout_seconds=1)
     assert not query.isActive
@@ -201,8 +196,39 @@ def test_an_endless_run_starts_with_the_batch_readings(spark, scratch_dir):
     columns = ["run_id", "event_index", "house_id", "ts", "power"]
     stream = generated_stream(spark, endless, 50).select(columns).writeStream.format("parquet")
     options = {"path": f"{scratch_dir}/out", "checkpointLocation": f"{scratch_dir}/state"}
-    for ticks in (100, 100):  # stopped and resumed
+    for ticks in (100, 200):  # stopped and resumed
         run_until(stream.options(**options).start(), ticks)
     found = sorted(spark.read.parquet(f"{scratch_dir}/out").collect())
     ended = spark.createDataFrame([(1, "hourly", 10, len(found), 5, None, None)], schema)
     assert len(found) > 200 and found == sorted(synthetic_readings(ended).select(columns).collect())
+
+
+def test_endless_alerts_resume_and_equal_those_of_the_readings_so_far(spark, scratch_dir):
+    from wattrise.sources.generator import synthetic_readings
+    from wattrise.streaming.generator import ENDLESS, GeneratedAlertJob
+
+    schema = "run_id long, preset string, houses int, events long, random_key long, parallelism int, requested_at timestamp"
+    job = GeneratedAlertJob(spark, spark.createDataFrame([(1, "hourly", 10, ENDLESS, 5, None, None)], schema), scratch_dir, 1000)
+    for ticks in (1000, 3000):  # stopped and resumed
+        job.run("averages", "alerts", ticks=ticks)
+    averages = job.written("averages")
+    ended = synthetic_readings(spark.createDataFrame([(1, "hourly", 10, 20_000, 5, None, None)], schema))
+    expected = {tuple(r)[:3]: r.avg_power for r in household_averages(ended.withColumn("event_ms", F.unix_millis("ts"))).collect()}
+    found = averages.collect()
+    assert len(found) > 200 and len({r[1:4] for r in found}) == len(found)
+    assert all(expected[tuple(r)[1:4]] == r.avg_power for r in found)
+    alerts = rising_alerts(averages, "house_id").select("house_id", "power", "window_start", "window_end")
+    got = job.written("alerts").select("house_id", "power", "window_start", "window_end")
+    assert sorted(got.collect()) == sorted(alerts.collect()) != []
+
+
+def test_a_stopped_export_resumes_in_its_folder(spark, scratch_dir):
+    from conftest import data_dir
+    from wattrise.sources.tables import read_readings
+    from wattrise.streaming import jobs
+
+    readings = read_readings(spark, data_dir("odd"))
+    stage_replay(spark, readings, f"{scratch_dir}/replay", jobs.REPLAY_BATCHES, "ingest_ms", first=0, last=1)
+    first = jobs.reading_lines_stream_export(spark, data_dir("odd"), scratch_dir).count()
+    again = jobs.reading_lines_stream_export(spark, data_dir("odd"), scratch_dir).count()
+    assert first == again == readings.dropna(subset=["house_id", "event_ms", "power"]).count()

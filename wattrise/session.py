@@ -45,19 +45,27 @@ def scratch_root(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/wattrise/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: State store of the streaming queries; keyed alert state requires it.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
-    """Run a block with ``spark.sql.shuffle.partitions`` set, then restore it.
+def stream_settings(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start streaming queries in this block with state in RocksDB, split into ``partitions``.
 
-    Streaming state is split into this many partitions when a checkpoint is first
-    created. The default is the cluster's parallelism (its total cores), so a
-    bounded stream run neither starves nor floods the state stores, and the
-    session keeps its own setting for whatever runs next.
+    A query keeps the settings it starts with, and a checkpoint the count of its first
+    run. The default is the cluster's parallelism (its total cores), so a bounded run
+    neither starves nor floods the state stores. The session gets its own settings back.
     """
-    n = partitions or spark.sparkContext.defaultParallelism
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
+    }
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
-        yield n
+        yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -6,14 +6,17 @@ the lineage: a lost executor never forces the upstream aggregation to rerun.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what a rerun of this step wrote."""
+    """Write ``df`` as Parquet at ``path``; fails where something stands there already."""
     if partitions:
         df = df.repartition(partitions)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
@@ -24,7 +27,7 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partitions: in
 
 def write_text(df: DataFrame, path: str, column: str = "line") -> None:
     """Write one record per line from a string column as a text folder."""
-    df.select(column).write.mode("overwrite").text(path)
+    df.select(column).write.text(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -53,3 +56,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if system.exists(new) or not system.rename(old, new):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as Parquet so that ``path`` appears once, complete, and never changes.
+
+    A step that is repeated after an interruption finds its earlier result and leaves
+    it. What an interrupted write left stays under ``_unfinished``, where no reader looks.
+    """
+    spark, parent = df.sparkSession, path.rsplit("/", 1)[0]
+    if committed(spark, path):
+        return
+    aside = f"{parent}/_unfinished/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(aside)
+    rename(spark, aside, path)

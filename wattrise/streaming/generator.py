@@ -23,6 +23,7 @@ when it ends.
 
 from __future__ import annotations
 
+import json
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +32,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wattrise.functions.mean import exact_mean_from, exact_mean_inputs
-from wattrise.session import ensure_utc, scratch_root, shuffle_partitions
+from wattrise.session import ensure_utc, scratch_root
+from wattrise.sinks.files import make_dirs
+from wattrise.sinks.streams import append_to_folder
 from wattrise.sources.tables import read_runs
 from wattrise.sources.generator import BASE_MS, random_power, reading_time, valid_runs
-from wattrise.streaming.pipeline import rising_alert_stream, use_rocksdb
+from wattrise.streaming.pipeline import alerts_schema, averages_schema, rising_alert_stream
 
 #: Tick time advances one second per tick index.
 TICK_MS = 1000
@@ -114,31 +117,34 @@ def generated_averages(readings: DataFrame) -> DataFrame:
     )
 
 
+def ticks_read(query: StreamingQuery) -> int:
+    """How many ticks a query has processed since its checkpoint began."""
+    progress = query.lastProgress
+    end = json.loads(progress.json)["sources"][0]["endOffset"] if progress else None
+    return int(end["offset"]) if end else 0
+
+
 def run_until(
     query: StreamingQuery, ticks: int, poll_seconds: float = 0.5, timeout_seconds: float | None = None
 ) -> None:
-    """Let a tick-driven query run until it has read more than ``ticks`` ticks.
+    """Let a tick-driven query run until it has read more than ``ticks`` ticks, earlier runs included.
 
     Callers pass the last tick they need plus two batches' worth, so the
     watermark has moved past it and the windows it closes have been written.
     Where a time limit is given and passes first, the query is stopped and
     ``TimeoutError`` raised, as what it has written so far is no whole result.
     """
-    seen: dict[int, int] = {}
     deadline = None if timeout_seconds is None else time.time() + timeout_seconds
-    while True:
-        for progress in query.recentProgress:
-            seen[progress["batchId"]] = int(progress.get("numInputRows", 0))
-        if sum(seen.values()) > ticks:
-            break
+    while ticks_read(query) <= ticks:
         if query.exception() is not None:
             raise query.exception()
         if deadline is not None and time.time() >= deadline:
             query.stop()
-            raise TimeoutError(f"the stream read {sum(seen.values())} of {ticks} ticks in {timeout_seconds} s")
+            raise TimeoutError(f"the stream read {ticks_read(query)} of {ticks} ticks in {timeout_seconds} s")
         time.sleep(poll_seconds)
-    # Stop between two micro-batches rather than interrupting one.
-    settle = time.time() + 30
+    # Stop between two micro-batches where they leave a pause; one that is cut off is
+    # processed again when the query resumes.
+    settle = time.time() + 2
     while query.status.get("isTriggerActive") and time.time() < settle:
         time.sleep(0.05)
     query.stop()
@@ -155,83 +161,113 @@ READINGS_STREAM_SCHEMA = T.StructType(
 )
 
 
+GENERATED_KEYS = (["run_id", "house_id"], [T.LongType(), T.LongType()])
+
+#: Ticks per second unless the caller names a rate.
+RATE = 10_000
+#: Events of a run that never ends.
+ENDLESS = 2**63 - 1
+
+
 class GeneratedAlertJob:
     """The main job as deployed: generator stream to averages to alerts.
 
     Outputs under ``out_dir``: ``readings`` (the generated stream), ``averages``
-    and ``alerts`` (Parquet file sinks), each query with its own checkpoint.
+    and ``alerts`` (Parquet file sinks), each query with its own checkpoint. A job
+    on the same folder, with the same runs and rate, goes on where the last one stopped.
     """
 
-    def __init__(self, spark: SparkSession, runs: DataFrame, out_dir: str, rows_per_second: int) -> None:
+    def __init__(self, spark: SparkSession, runs: DataFrame, out_dir: str, rows_per_second: int = RATE) -> None:
         self.spark = spark
         self.runs = runs
         self.out_dir = out_dir
         self.rows_per_second = rows_per_second
-        use_rocksdb(spark)
-
-    def sink(self, df: DataFrame, name: str, interval: str | None) -> StreamingQuery:
-        """Append ``df`` to the Parquet folder ``name`` with its own checkpoint."""
-        writer = (
-            df.writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", f"{self.out_dir}/_checkpoints/{name}")
-            .option("path", f"{self.out_dir}/{name}")
-        )
-        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.start()
+        ensure_utc(spark)
 
-    def start_generation(self, interval: str = "1 second") -> list[StreamingQuery]:
-        """Generated readings and their averages, at the configured rate."""
+    def start(self, *outputs: str, interval: str = "1 second") -> dict[str, StreamingQuery]:
+        """Start the queries that write the named outputs; they run until stopped."""
         stream = generated_stream(self.spark, self.runs, self.rows_per_second)
-        readings = self.sink(stream.select(*READINGS_STREAM_SCHEMA.names), "readings", interval)
-        averages = self.sink(generated_averages(stream), "averages", interval)
-        return [readings, averages]
-
-    def alerts_query(self, interval: str | None = None) -> StreamingQuery:
-        schema = T.StructType(
-            [
-                T.StructField("run_id", T.LongType()),
-                T.StructField("house_id", T.LongType()),
-                T.StructField("window_start", T.TimestampType()),
-                T.StructField("window_end", T.TimestampType()),
-                T.StructField("avg_power", T.DoubleType()),
-            ]
-        )
-        averages = self.spark.readStream.schema(schema).parquet(f"{self.out_dir}/averages")
-        alerts = rising_alert_stream(averages, ["run_id", "house_id"], [T.LongType(), T.LongType()])
-        return self.sink(alerts, "alerts", interval)
-
-    def run_to_end(self) -> None:
-        """Generate every run to its end, then match all closed windows."""
-        longest = valid_runs(self.runs).agg(F.max("events")).collect()[0][0] or 0
-        needed = int(longest) + 2 * self.rows_per_second
-        for query in self.start_generation():
-            run_until(query, needed)
-        self.alerts_query().awaitTermination()
+        make_dirs(self.spark, f"{self.out_dir}/averages")
+        averages = self.spark.readStream.schema(averages_schema(*GENERATED_KEYS)).parquet(f"{self.out_dir}/averages")
+        build = {
+            "readings": lambda: stream.select(*READINGS_STREAM_SCHEMA.names),
+            "averages": lambda: generated_averages(stream),
+            "alerts": lambda: rising_alert_stream(averages, *GENERATED_KEYS),
+        }
+        return {name: append_to_folder(build[name](), self.out_dir, name, interval) for name in outputs}
+
+    def run(self, *outputs: str, ticks: int | None = None) -> None:
+        """Write the named outputs up to a tick, by default until every run has ended.
+
+        Alerts follow as windows close, and are complete for all averages written.
+        """
+        if ticks is None:
+            ticks = int(valid_runs(self.runs).agg(F.max("events")).first()[0] or 0) + 2 * self.rows_per_second
+        queries = self.start(*outputs)
+        try:
+            for name in outputs:
+                if name != "alerts":
+                    run_until(queries[name], ticks)
+            if "alerts" in queries:
+                queries["alerts"].processAllAvailable()
+        finally:
+            for query in queries.values():
+                query.stop()
+
+    def written(self, output: str) -> DataFrame:
+        schemas = {
+            "readings": READINGS_STREAM_SCHEMA,
+            "averages": averages_schema(*GENERATED_KEYS),
+            "alerts": alerts_schema(*GENERATED_KEYS),
+        }
+        return self.spark.read.schema(schemas[output]).parquet(f"{self.out_dir}/{output}")
+
+
+def synthetic_readings_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, rate: int = RATE
+) -> DataFrame:
+    """The generator as a rate-limited stream per run, run until every run has ended."""
+    out = out_dir or scratch_root(spark, "synthetic_readings_stream")
+    job = GeneratedAlertJob(spark, read_runs(spark, tables_dir), out, rate)
+    job.run("readings")
+    return job.written("readings")
 
 
-#: Ticks per second of the generator streams the table-driven jobs run.
-RATE = 10_000
+def generated_window_averages_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, rate: int = RATE
+) -> DataFrame:
+    """6-hour averages of the generator streams, each written as its run passes the window."""
+    out = out_dir or scratch_root(spark, "generated_window_averages_stream")
+    job = GeneratedAlertJob(spark, read_runs(spark, tables_dir), out, rate)
+    job.run("averages")
+    return job.written("averages")
 
 
-def synthetic_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The generator as a rate-limited stream per run, run until every run has ended."""
-    ensure_utc(spark)
-    out = scratch_root(spark, "synthetic_readings_stream")
-    job = GeneratedAlertJob(spark, read_runs(spark, tables_dir), out, RATE)
-    longest = valid_runs(job.runs).agg(F.max("events")).collect()[0][0] or 0
-    stream = generated_stream(spark, job.runs, RATE)
-    with shuffle_partitions(spark):
-        query = job.sink(stream.select(*READINGS_STREAM_SCHEMA.names), "readings", "1 second")
-        run_until(query, int(longest) + RATE)
-    return spark.read.parquet(f"{out}/readings")
-
-
-def generated_rising_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def generated_rising_alerts_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, rate: int = RATE
+) -> DataFrame:
     """The main job as deployed: generator streams to averages to alerts, to the end of every run."""
-    ensure_utc(spark)
-    out = scratch_root(spark, "generated_rising_alerts_stream")
-    job = GeneratedAlertJob(spark, read_runs(spark, tables_dir), out, RATE)
-    with shuffle_partitions(spark):
-        job.run_to_end()
-    return spark.read.parquet(f"{out}/alerts")
+    out = out_dir or scratch_root(spark, "generated_rising_alerts_stream")
+    job = GeneratedAlertJob(spark, read_runs(spark, tables_dir), out, rate)
+    job.run("readings", "averages", "alerts")
+    return job.written("alerts")
+
+
+def endless_rising_alerts_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    rate: int = 1_000,
+    stops: tuple[int, ...] = (3_000, 6_000),
+) -> DataFrame:
+    """The main job on runs without an event limit: every valid run goes on until the job is stopped.
+
+    The job is stopped after each tick in ``stops`` and resumed from its checkpoints
+    before the next; returns the alerts raised by then.
+    """
+    runs = read_runs(spark, tables_dir)
+    endless = runs.withColumn("events", F.when(F.col("events") >= 0, F.lit(ENDLESS)).otherwise(F.col("events")))
+    job = GeneratedAlertJob(spark, endless, out_dir or scratch_root(spark, "endless_rising_alerts_stream"), rate)
+    for ticks in stops:
+        job.run("averages", "alerts", ticks=ticks)
+    return job.written("alerts")
