@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import AVERAGES, READINGS, at, averages_rows, ms
 from wattrise.operators.patterns import rising_alerts
+from wattrise.operators.readings import usable
 from wattrise.plans.late import late_readings
 from wattrise.plans.published import alerts_from_matches, matches_over_published
 from wattrise.plans.readings import household_averages
@@ -231,4 +232,4 @@ def test_a_stopped_export_resumes_in_its_folder(spark, scratch_dir):
     stage_replay(spark, readings, f"{scratch_dir}/replay", jobs.REPLAY_BATCHES, "ingest_ms", first=0, last=1)
     first = jobs.reading_lines_stream_export(spark, data_dir("odd"), scratch_dir).count()
     again = jobs.reading_lines_stream_export(spark, data_dir("odd"), scratch_dir).count()
-    assert first == again == readings.dropna(subset=["house_id", "event_ms", "power"]).count()
+    assert first == again == usable(readings, ["house_id", "event_ms", "power"]).count()
