@@ -9,6 +9,7 @@ range along, so what is found in the rewritten text maps back to the original.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame
@@ -94,7 +95,7 @@ _AT_BRACKETS = re.compile(r"(?<=[A-Za-z0-9])\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*(?
 #: A bare "at" is also a word of plain text: it counts only before a disguised dot.
 _AT_WORD = re.compile(rf"(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+{_DOT_WORD}[A-Za-z0-9])", re.I)
 _PLUS = re.compile(r"\bplus\s+(?=[0-9])", re.I)
-_HINTS = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]|\sdot\s", re.I)
+_HINTS = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]|\sdot\s|\bplus\s+[0-9]", re.I)
 
 
 class Rewritten:
@@ -140,14 +141,28 @@ def disguised(text: str) -> list[Span]:
     return [(r.starts[a], r.ends[b - 1], kind) for a, b, kind in identifiers(r.text)]
 
 
+def _beyond(spans: Iterable[Span], plain: Iterable[Span]) -> list[Span]:
+    """Those of the spans that hold text which no plain one covers."""
+    starts, ends = [], []
+    for a, b, _ in sorted(plain):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return [s for s in spans if not (k := bisect_right(starts, s[0])) or ends[k - 1] < s[1]]
+
+
 def personal_spans(text: str | None) -> list[dict]:
-    """All spans by start and kind: plain ones, then disguised ones that overlap none of these."""
+    """All spans by start and kind: plain ones, and disguised ones that reach beyond these.
+
+    A partly disguised identifier can show a plain one inside it; both are listed then.
+    """
     if not text:
         return []
     plain = identifiers(text)
-    more = [d for d in disguised(text) if not any(d[0] < b and a < d[1] for a, b, _ in plain)]
     spans = [(a, KINDS.index(kind), b, True) for a, b, kind in plain]
-    spans += [(a, KINDS.index(kind), b, False) for a, b, kind in more]
+    spans += [(a, KINDS.index(kind), b, False) for a, b, kind in _beyond(disguised(text), plain)]
     return [{"kind": KINDS[k], "start": a, "end": b, "plain": p} for a, k, b, p in sorted(set(spans))]
 
 
