@@ -1,4 +1,4 @@
-"""Every passage of over 50 words that two documents share is found, wherever it stands."""
+"""Every repeated line and long passage is found to its true ends, wherever it stands."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def test_passages_inside_lines(spark):
     assert set(found) == {k for k in planted if k >= 12}
     for k, x in found.items():
         assert planted[k][0] <= x.start_char < x.end_char <= planted[k][1]
-        assert x.kept_doc_id == k % 12 and x.n_words >= 20
+        assert x.kept_doc_id == k % 12 and x.n_words == 51 + k % 12
     assert repeated_passages(remove_passages(documents, passages_found)).collect() == []
 
 
@@ -39,5 +39,24 @@ def test_odd_documents(spark):
     long = " ".join(_words(random.Random(1), 80))
     rows = [(1, f"{long} {long}"), (2, None), (3, ""), (None, long), (4, "the " * 100), (5, long), (5, long)]
     found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert [(x.doc_id, x.kept_doc_id) for x in found] == [(5, 1)]
+    # The second copy in document 1 and what follows the first 16 words in document 4 repeat, too.
+    assert sorted((x.doc_id, x.start_char, x.end_char, x.kept_doc_id) for x in found) == [
+        (1, len(long) + 1, 2 * len(long) + 1, 1),
+        (4, 64, 399, 4),
+        (5, 0, len(long), 1),
+    ]
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_short_lines_and_copies_within_a_document(spark):
+    r = random.Random(6)
+    own = [" ".join(_words(r, 12)) for _ in range(6)]
+    passage = " ".join(_words(r, 40))
+    pasted = " ".join(f"{passage} between{k}" for k in range(50))
+    rows = [(1, f"{own[0]}\nRead more here.\n{own[1]}"), (2, f"{own[2]}\n- READ more, here\n{own[3]}\n--\n{own[3]}"), (3, pasted)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    found = repeated_passages(documents)
+    texts = dict(rows)
+    cut = sorted((x.doc_id, texts[x.doc_id][x.start_char : x.end_char], x.kept_doc_id) for x in found.collect())
+    assert cut == [(2, "READ more, here", 1), (2, own[3], 2), *[(3, passage, 3)] * 49]
+    assert repeated_passages(remove_passages(documents, found)).collect() == []
