@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattrise.llm.bpe import encode_texts
 from wattrise.llm.common import stage_table
-from wattrise.llm.phrases import find_contamination
+from wattrise.llm.phrases import NEAR, find_contamination
 from wattrise.llm.pii import mask_personal_data
 from wattrise.llm.quality import fit_quality, score_quality
 from wattrise.llm.queries import table
@@ -39,9 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of which benchmark items cover a twentieth or more."""
-    found = find_contamination(docs, table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents of which benchmark items cover a twentieth or more, word for word or nearly so."""
+    found = find_contamination(docs, table(spark, tables_dir, "benchmark"), near=NEAR)
+    return docs.join(found.where("nearly_contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

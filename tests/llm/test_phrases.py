@@ -66,7 +66,21 @@ def test_proximity_matches(spark):
     documents = spark.createDataFrame([(1, item), (2, shuffled), (3, "alpha beta")], "doc_id bigint, text string")
     windows = phrases.test_windows(spark.createDataFrame([(1, item)], "item_id bigint, text string"))
     terms = windows.selectExpr("explode(terms) term").distinct()
-    anchored = phrases._anchored(windows, phrases._term_counts(documents, terms))
+    anchored = phrases._anchored(windows, phrases._term_counts(documents, terms), near=0.9)
     postings = phrases.build_postings(documents, terms)
     found = phrases.match_windows(postings, anchored, near=0.9).select("doc_id", "exact").distinct().collect()
+    assert (2, False) in found
     assert (1, True) in found and (3, True) not in found and (3, False) not in found
+
+
+def test_near_copies_are_returned_beside_exact_ones(spark):
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu"
+    texts = [item, item.replace("alpha", "other"), item.replace("mu", "x y"), item.replace("beta", "x").replace("eta ", "y "), "nu " * 9]
+    documents = spark.createDataFrame(list(enumerate(texts[1:], 1)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = {r.doc_id: r for r in phrases.find_contamination(documents, items, near=phrases.NEAR).collect()}
+    assert [found[k].near_item_ids for k in (1, 2, 3, 4)] == [["7"], ["7"], [], []]  # "alpha" stands in no text but 2 and 3
+    assert [found[k].nearly_contaminated for k in (1, 2, 3, 4)] == [True, True, False, False]
+    assert not any(r.contaminated or r.n_hit for r in found.values())
+    alone = phrases.find_contamination(documents.where("doc_id = 1"), items, near=phrases.NEAR).collect()
+    assert [(r.n_near, r.near_item_ids) for r in alone] == [(13, ["7"])]  # the changed term is absent from the corpus

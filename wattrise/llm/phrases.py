@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from wattrise.llm.common import stage_table
 
 WINDOW_WORDS = 13
+#: Share of a window's distinct terms that makes a proximity match: 12 of 13.
+NEAR = 0.9
 #: Terms broadcast at once; a larger vocabulary takes several passes over the corpus.
 BLOCK_TERMS = 100_000
 
@@ -57,21 +59,28 @@ def _term_counts(documents: DataFrame, terms: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).withColumnRenamed("count", "n")
 
 
-def _anchored(windows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each window that can occur, with the places of its two rarest terms.
+def _anchored(windows: DataFrame, counts: DataFrame, near: float | None = None) -> DataFrame:
+    """The rarest term of each window that can occur, with its place and that of the second rarest.
 
+    With ``near``, so many of a window's rarest terms are returned that any text with this
+    share of its distinct terms holds one of them; ``second`` stands by the rarest alone.
     Terms are compared in full lower case here, which can only add candidates.
     """
     phrases = windows.select("phrase", "terms").distinct()
     places = phrases.select("phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("place", "word"))
-    ranked = places.withColumn("term", F.lower("word")).join(counts, "term").groupBy("phrase", "size")
-    ranked = ranked.agg(F.array_sort(F.collect_list(F.struct("n", "term", "place"))).alias("rank"))  # one window's terms
-    return ranked.where("size(rank) = size").select(
+    ranked = places.withColumn("term", F.lower("word")).join(counts, "term", "left").groupBy("phrase", "size")
+    term = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "place")
+    ranked = ranked.agg(F.array_sort(F.collect_list(term)).alias("rank"))  # one window's terms
+    distinct = F.expr("filter(rank, (r, i) -> i = 0 or r.term != rank[greatest(i - 1, 0)].term)")
+    own = F.size(F.array_distinct(F.split("phrase", " ")))
+    spare = F.lit(0) if near is None else (own - F.ceil(F.lit(float(near)) * own)).cast("int")
+    anchors = ranked.select("phrase", "size", "rank", F.posexplode(F.slice(distinct, F.lit(1), spare + 1)).alias("k", "anchor"))
+    return anchors.where("anchor.n > 0").select(
         "phrase",
         "size",
-        F.col("rank")[0].term.alias("term"),
-        F.col("rank")[0].place.alias("place"),
-        F.expr("rank[least(1, size - 1)].term").alias("second"),
+        "anchor.term",
+        "anchor.place",
+        F.expr("if(k = 0, rank[least(1, size - 1)].term, null)").alias("second"),
         F.expr("rank[least(1, size - 1)].place - rank[0].place").alias("apart"),
     )
 
@@ -109,20 +118,24 @@ def match_windows(postings: DataFrame, anchored: DataFrame, near: float | None =
     """Where windows occur: ``doc_id, first, size, phrase, exact``.
 
     ``exact`` matches hold the window's words in succession from word ``first`` on. With
-    ``near``, places where at least that share of a window's distinct terms stands around
-    its rarest one are returned too, as proximity matches.
+    ``near``, and windows anchored for it, proximity matches are returned too: places where
+    at least that share of a window's distinct terms stands around one of its anchors, none
+    further from it than the window is long.
     """
     pairs = postings.where("term is not null").join(anchored, "term")
     candidate = F.expr("at >= place and lower(get(around, at + apart)) = second")
     whole = _fold(F.array_join(F.expr("slice(around, at - place + 1, size)"), " "))
     exact = F.when(candidate, whole == F.col("phrase")).otherwise(False)
     if near is None:
-        pairs = pairs.where(exact).withColumn("exact", F.lit(True))
-    else:
-        own = F.array_distinct(F.split("phrase", " "))
-        shared = F.size(F.array_intersect(own, F.split(_fold(F.array_join("around", " ")), " ")))
-        pairs = pairs.withColumn("exact", exact).where(F.col("exact") | (shared >= near * F.size(own)))
-    return pairs.select("doc_id", (F.col("pos") - F.col("place")).alias("first"), "size", "phrase", "exact").distinct()
+        return pairs.where(exact).select("doc_id", (F.col("pos") - F.col("place")).alias("first"), "size", "phrase", F.lit(True).alias("exact")).distinct()
+    own = F.array_distinct(F.split("phrase", " "))
+    around = F.expr("slice(around, greatest(at - size + 1, 0) + 1, least(at, size - 1) + size)")
+    shared = F.size(F.array_intersect(own, F.split(_fold(F.array_join(around, " ")), " ")))
+    pairs = pairs.withColumn("exact", exact).where(F.col("exact") | (shared >= near * F.size(own)))
+    # A window that stands at a text's start or end only in part covers no words beyond.
+    first = F.expr("pos - least(at, place)")
+    end = F.expr("least(pos - place + size, pos - at + size(around))")
+    return pairs.select("doc_id", first.alias("first"), (end - first).alias("size"), "phrase", "exact").distinct()
 
 
 def covered_words(matches: DataFrame) -> DataFrame:
@@ -134,29 +147,41 @@ def covered_words(matches: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.sum(fresh).alias("n_hit"))
 
 
-def find_contamination(documents: DataFrame, items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def _hits(matches: DataFrame, windows: DataFrame, n_hit: str, item_ids: str) -> DataFrame:
+    """Words covered and items matched in each document that has a match."""
+    names = matches.select("doc_id", "phrase").distinct().join(windows.select("phrase", "item_id"), "phrase")
+    names = names.select("doc_id", F.col("item_id").cast("string").alias("item")).distinct()
+    listed = names.groupBy("doc_id").agg(F.array_sort(F.collect_set("item")).alias(item_ids))
+    return covered_words(matches).withColumnRenamed("n_hit", n_hit).join(listed, "doc_id", "left")
+
+
+def find_contamination(
+    documents: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, near: float | None = None
+) -> DataFrame:
     """For every document, the words and test items that exact window matches cover.
 
     Returns ``doc_id, n_words, n_hit, item_ids`` (distinct, as strings in order) and
-    ``contaminated``: at least one word in twenty is hit. Null texts have no words;
-    documents that share a ``doc_id`` share what is found. A null ``item_id`` counts
-    for hits but isn't listed.
+    ``contaminated``: at least one word in twenty is hit. With ``near``, a share of a
+    window's terms, ``n_near, near_item_ids, nearly_contaminated`` say the same of exact
+    and proximity matches together. Null texts have no words; documents that share a
+    ``doc_id`` share what is found. A null ``item_id`` counts for hits but isn't listed.
     """
     windows = stage_table(test_windows(items, width), "windows")
     terms = windows.select(F.explode("terms").alias("term")).select(F.lower("term").alias("term")).distinct()
-    anchored = stage_table(_anchored(windows, _term_counts(documents, stage_table(terms, "terms"))), "anchors")
+    anchored = stage_table(_anchored(windows, _term_counts(documents, stage_table(terms, "terms")), near), "anchors")
     postings = build_postings(documents, anchored.select("term").distinct(), width)
-    matches = stage_table(match_windows(postings, anchored), "matches")
-    names = matches.select("doc_id", "phrase").distinct().join(windows.select("phrase", "item_id"), "phrase")
-    names = names.select("doc_id", F.col("item_id").cast("string").alias("item")).distinct()
-    listed = names.groupBy("doc_id").agg(F.array_sort(F.collect_set("item")).alias("item_ids"))
-    found = covered_words(matches).join(listed, "doc_id", "left")
-    every = postings.where("n_words is not null").select("doc_id", "n_words")
-    n_hit = F.coalesce("n_hit", F.lit(0)).cast("bigint")
-    return every.join(found, "doc_id", "left").select(
-        "doc_id",
-        "n_words",
-        n_hit.alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
-    )
+    matches = stage_table(match_windows(postings, anchored, near), "matches")
+    found = postings.where("n_words is not null").select("doc_id", "n_words")
+    columns = [F.col("doc_id"), F.col("n_words")]
+    kinds = [(matches.where("exact"), "n_hit", "item_ids", "contaminated")]
+    if near is not None:
+        kinds.append((matches, "n_near", "near_item_ids", "nearly_contaminated"))
+    for some, n_hit, item_ids, contaminated in kinds:
+        found = found.join(_hits(some, windows, n_hit, item_ids), "doc_id", "left")
+        n = F.least(F.coalesce(n_hit, F.lit(0)), "n_words").cast("bigint")
+        columns += [
+            n.alias(n_hit),
+            F.coalesce(item_ids, F.array().cast("array<string>")).alias(item_ids),
+            ((n > 0) & (20 * n >= F.col("n_words"))).alias(contaminated),
+        ]
+    return found.select(columns)

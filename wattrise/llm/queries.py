@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattrise.llm.bpe import encode_texts
 from wattrise.llm.licenses import detect_licenses
 from wattrise.llm.neighbours import nearest_neighbours
-from wattrise.llm.phrases import find_contamination
+from wattrise.llm.phrases import NEAR, find_contamination
 from wattrise.llm.pii import find_personal_data
 from wattrise.llm.quality import fit_quality, held_out, score_quality
 from wattrise.llm.repeats import repeated_passages
@@ -106,8 +106,8 @@ def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document stands in benchmark items, and in which."""
-    found = find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    """How much of every document stands in benchmark items, word for word or nearly so, and in which."""
+    found = find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), near=NEAR)
     return found.select(
         "doc_id",
         "n_words",
@@ -115,6 +115,8 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        "n_near",
+        F.array_join("near_item_ids", ",").alias("near_items"),
     )
 
 
