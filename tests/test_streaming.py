@@ -223,6 +223,16 @@ def test_endless_alerts_resume_and_equal_those_of_the_readings_so_far(spark, scr
     assert sorted(got.collect()) == sorted(alerts.collect()) != []
 
 
+def test_endless_runs_of_any_size_raise_alerts(spark, scratch_dir):
+    from wattrise.streaming.generator import endless_rising_alerts_stream
+
+    schema = "run_id long, preset string, houses int, events long, random_key long, parallelism int, requested_at timestamp"
+    runs = [(1, "half_hourly", 400, 10, 5, None, None), (2, "hourly", 10, 10, 6, None, None)]
+    spark.createDataFrame(runs, schema).write.parquet(f"{scratch_dir}/generator_runs.parquet")
+    alerts = endless_rising_alerts_stream(spark, scratch_dir, f"{scratch_dir}/out")
+    assert {r.run_id for r in alerts.select("run_id").distinct().collect()} == {1, 2}
+
+
 def test_a_stopped_export_resumes_in_its_folder(spark, scratch_dir):
     from conftest import data_dir
     from wattrise.sources.tables import read_readings

@@ -253,21 +253,31 @@ def generated_rising_alerts_stream(
     return job.written("alerts")
 
 
+def ticks_per_day(runs: DataFrame) -> int:
+    """Ticks in which every valid run passes at least one simulated day."""
+    ticks = F.ceil(F.lit(86_400_000) / F.col("step_ms")) * F.col("houses")
+    return int(valid_runs(runs).agg(F.max(ticks)).first()[0] or 1)
+
+
 def endless_rising_alerts_stream(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
-    rate: int = 1_000,
-    stops: tuple[int, ...] = (3_000, 6_000),
+    rate: int | None = None,
+    days: tuple[int, ...] = (2, 4),
 ) -> DataFrame:
     """The main job on runs without an event limit: every valid run goes on until the job is stopped.
 
-    The job is stopped after each tick in ``stops`` and resumed from its checkpoints
-    before the next; returns the alerts raised by then.
+    The job is stopped once every run has passed each number of simulated ``days``, and
+    resumed from its checkpoints before the next; returns the alerts raised by then. The
+    run with the most households needs the most ticks for a day, and by default the rate
+    grows with it, to half a day a second.
     """
     runs = read_runs(spark, tables_dir)
+    day = ticks_per_day(runs)
+    rate = rate or max(1_000, day // 2)
     endless = runs.withColumn("events", F.when(F.col("events") >= 0, F.lit(ENDLESS)).otherwise(F.col("events")))
     job = GeneratedAlertJob(spark, endless, out_dir or scratch_root(spark, "endless_rising_alerts_stream"), rate)
-    for ticks in stops:
-        job.run("averages", "alerts", ticks=ticks)
+    for passed in days:
+        job.run("averages", "alerts", ticks=passed * day + 2 * rate)
     return job.written("alerts")
