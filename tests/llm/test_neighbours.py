@@ -39,3 +39,15 @@ def test_odd_vectors_take_no_part(spark):
     found = sorted(nearest_neighbours(table, table).collect())
     assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(0, 1, 1), (0, 2, 9), (1, 1, 0), (1, 2, 9), (9, 1, 0), (9, 2, 1)]
     assert nearest_neighbours(table.limit(0), table.limit(0)).collect() == []
+
+
+def test_a_cell_loses_hardly_any_neighbour():
+    r = np.random.default_rng(3)
+    vectors = r.standard_normal((100, 32))[r.integers(0, 100, 8_000)] + 0.5 * r.standard_normal((8_000, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    projected = unit @ neighbours.directions(32)
+    cell, hits = neighbours.Cell(np.arange(8_000), vectors, projected), 0
+    for q in range(0, 8_000, 20):
+        best = [k for k in np.argsort(-(unit @ unit[q]))[:6] if k != q][:5]
+        hits += len({x[1] for x in cell.search(q, vectors[q], projected[q], 5, np.inf)} & set(best))
+    assert hits >= 0.999 * 2_000

@@ -23,7 +23,7 @@ from wattrise.llm.common import stage_table
 #: Directions; an even number has a closed chi-square distribution.
 DIRECTIONS = 8
 #: Chance at which a nearer vector beyond the visited leaves counts as ruled out.
-CONFIDENCE = 0.5
+CONFIDENCE = 0.9
 #: Vectors that the upper tree is fitted on at most; every vector is indexed.
 SAMPLE_ROWS = 20_000
 CELL_ROWS = 8_192
