@@ -41,6 +41,13 @@ def test_odd_vectors_take_no_part(spark):
     assert nearest_neighbours(table.limit(0), table.limit(0)).collect() == []
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [1.0] * 4), (4, [2.0] * 4)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = sorted(nearest_neighbours(table, table).collect())
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(0, 1, 1), (1, 1, 0), (3, 1, 4), (4, 1, 3)]
+
+
 def test_a_cell_loses_hardly_any_neighbour():
     r = np.random.default_rng(3)
     vectors = r.standard_normal((100, 32))[r.integers(0, 100, 8_000)] + 0.5 * r.standard_normal((8_000, 32))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -77,6 +78,7 @@ class KdTree:
         return (gap * gap).sum(axis=1)
 
 
+@cache
 def directions(width: int) -> np.ndarray:
     return np.random.default_rng(7).standard_normal((width, DIRECTIONS))
 
@@ -173,39 +175,41 @@ def nearest_neighbours(
     """The ``k`` nearest rows of ``df`` found for each query: ``query_id, rank, vec_id, score``.
 
     ``score`` is the cosine in double precision; ties go to the smaller id, and a row is
-    never its own neighbour. Rows with null, zero or non-finite vectors take no part, nor
-    do those whose length is not the table's greatest. Of equal vectors only the ``k + 1``
-    smallest ids are searched, as no result can hold others.
+    never its own neighbour. Rows with null, zero or non-finite vectors take no part, and
+    vectors are compared with those of their own length. Of equal vectors only the
+    ``k + 1`` smallest ids are searched, as no result can hold others.
     """
     rows = usable_vectors(df, key, vector)
-    width = rows.agg(F.max(F.size("vector"))).first()[0]
-    if not width:
-        return df.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    rows = rows.where(F.size("vector") == width)
     copies = Window.partitionBy("vector").orderBy("id")
     rows = rows.distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     rows = stage_table(rows, "vectors")
-    asked = usable_vectors(queries, key, vector).where(F.size("vector") == width).distinct()
-
-    count = rows.count()
-    sample = rows.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toPandas()
-    onto = directions(width)
-    points = _unit(np.array(sample.vector.tolist(), dtype=np.float64)) @ onto
-    upper = KdTree(points, min(_depth(count, CELL_ROWS), int(math.log2(MAX_CELLS))))
+    # Each length has an upper tree of its own, whose cells are numbered on from the last one's.
+    upper, base, cells = {}, {}, 0
+    for width, count in sorted(rows.groupBy(F.size("vector")).count().collect()):
+        depth, points = min(_depth(count, CELL_ROWS), int(math.log2(MAX_CELLS))), np.zeros((0, DIRECTIONS))
+        if depth:
+            sample = rows.where(F.size("vector") == width).orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toPandas()
+            points = _unit(np.array(sample.vector.tolist(), dtype=np.float64)) @ directions(width)
+        upper[width], base[width] = KdTree(points, depth), cells
+        cells += 2**depth
+    asked = usable_vectors(queries, key, vector).distinct()
 
     def own_cell(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                yield batch.assign(cell=upper.leaf(_unit(np.array(batch.vector.tolist(), dtype=np.float64)) @ onto))
+            for width, group in batch.groupby(batch.vector.map(len)):
+                if width in upper:
+                    points = _unit(np.array(group.vector.tolist(), dtype=np.float64)) @ directions(width)
+                    yield group.assign(cell=base[width] + upper[width].leaf(points))
 
     def other_cells(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 vector = np.array(row.vector, dtype=np.float64)[None]
+                tree, onto = upper[vector.shape[1]], directions(vector.shape[1])
                 point = (_unit(vector) @ onto)[0]
-                open_cells = chi_square(upper.distances(point) / max(row.bound, 1e-300)) < CONFIDENCE
-                open_cells[upper.leaf(point[None])[0]] = False
-                cells = np.flatnonzero(open_cells)
+                open_cells = chi_square(tree.distances(point) / max(row.bound, 1e-300)) < CONFIDENCE
+                open_cells[tree.leaf(point[None])[0]] = False
+                cells = base[vector.shape[1]] + np.flatnonzero(open_cells)
                 if len(cells):
                     yield pd.DataFrame({"cell": cells, "id": row.id, "vector": [row.vector] * len(cells), "bound": row.bound})
 
