@@ -33,3 +33,12 @@ def test_labels_of_one_class_or_none(spark):
         labels = spark.createDataFrame([(k, quality) for k in range(5)], "doc_id bigint, quality int")
         scores = [r.score for r in score_quality(documents, fit_quality(documents, labels)).collect()]
         assert len(set(scores)) == 1 and (scores[0] >= 0.5) == kept
+
+
+def test_what_tells_texts_apart_may_come_late(spark):
+    r = random.Random(2)
+    opening = "0123456789 " * 1_600
+    rows = [(k, opening + " ".join(_text(r, k % 2 > 0) for _ in range(20)), k % 2) for k in range(200)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    scored = score_quality(table, fit_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"))).where(held_out()).collect()
+    assert sum((x.score >= 0.5) == (x.quality == 1) for x in scored) >= 0.97 * len(scored) > 20

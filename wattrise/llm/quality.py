@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 
 from wattrise.llm.common import append_columns
 
-#: Labelled texts that a fit reads at most, and characters of each. Only fitting is
-#: sampled; scoring covers whole texts.
+#: Labelled texts that a fit reads at most, and blocks from all over each. Only fitting
+#: is sampled; scoring covers whole texts.
 FIT_ROWS = 12_000
-FIT_CHARS = 16_384
+FIT_BLOCKS = 32
 BLOCK_BYTES = 512
 DICTIONARY_BYTES = 65_536
 #: Bytes added to the sizes before they are compared: a few words are weak evidence.
@@ -38,6 +39,13 @@ def _blocks(text: str | None) -> list[bytes]:
     return [data[k : k + BLOCK_BYTES] for k in range(0, len(data), BLOCK_BYTES)]
 
 
+def _some_blocks(key: object, text: str | None, most: int) -> list[bytes]:
+    """At most so many blocks of a whole text, chosen by hash and in their order."""
+    blocks = _blocks(text)
+    chosen = sorted(range(len(blocks)), key=lambda k: blake2b(f"{key} {k}".encode(), digest_size=8).digest())[:most]
+    return [blocks[k] for k in sorted(chosen)]
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Two dictionaries (bad, good) and the logistic curve over the size difference."""
@@ -48,7 +56,7 @@ class QualityModel:
 
     def scorer(self) -> Callable[[str | None], float]:
         sizes = _size_functions(self.dictionaries)
-        return lambda text: _sigmoid(self.intercept + self.slope * _lean(text, sizes))
+        return lambda text: _sigmoid(self.intercept + self.slope * _lean(_blocks(text), sizes))
 
 
 def _sigmoid(x: float) -> float:
@@ -64,15 +72,14 @@ def _size_functions(dictionaries: Sequence[bytes]) -> list[Callable[[bytes], byt
     ]
 
 
-def _lean(text: str | None, sizes: Sequence[Callable[[bytes], bytes]]) -> float:
-    """How much smaller the good dictionary makes a text, from -1 to 1; 0 for an empty one."""
-    blocks = _blocks(text)
+def _lean(blocks: list[bytes], sizes: Sequence[Callable[[bytes], bytes]]) -> float:
+    """How much smaller the good dictionary makes a text's blocks, from -1 to 1; 0 for none."""
     bad, good = (sum(len(compress(b)) for b in blocks) for compress in sizes)
     return (bad - good) / (bad + good + PRIOR_BYTES)
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    blocks = [b for t in texts for b in _blocks(t)]
+def _dictionary(texts: list[list[bytes]]) -> bytes:
+    blocks = [b for t in texts for b in t]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, level=1).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: the text itself serves
@@ -100,17 +107,21 @@ def _logistic(x: list[float], y: list[int]) -> tuple[float, float]:
     return slope, intercept
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> QualityModel:
-    """Fit on at most ``rows`` labelled documents outside the held-out fifth.
+def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, blocks: int = FIT_BLOCKS) -> QualityModel:
+    """Fit on at most ``rows`` labelled documents outside the held-out fifth, and ``blocks`` of each.
 
     The sample is the labels with the smallest hashes of their id, so it is random but
     repeatable. Where a class has no label, every text scores the same.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & ~held_out())
     chosen = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
-    texts = documents.select("doc_id", F.substring("text", 1, FIT_CHARS).alias("text"))
-    found = texts.join(F.broadcast(chosen), "doc_id").collect()  # bounded by rows x FIT_CHARS
-    found = sorted(((r.doc_id, r.quality, r.text or "") for r in found))
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+    def start() -> Callable[[list, list], Iterable[tuple]]:
+        return lambda keys, values: ((_some_blocks(k, t, blocks),) for k, t in zip(keys, values))
+
+    sampled = append_columns(texts, ["doc_id", "text"], start, "blocks array<binary>").select("doc_id", "quality", "blocks")
+    found = sorted((r.doc_id, r.quality, [bytes(b) for b in r.blocks]) for r in sampled.collect())  # bounded by rows x blocks
     groups = [[t for _, q, t in found if q == k] for k in (0, 1)]
     if not all(groups):
         return QualityModel((b"", b""), 0.0, 3.0 if groups[1] or not groups[0] else -3.0)
