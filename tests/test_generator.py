@@ -81,3 +81,14 @@ def test_requested_parallelism_cuts_runs_without_changing_values(spark):
     b = sorted(synthetic_readings(requested, chunk_rows=50).collect())
     assert a == b and len(a) == 1006
     assert [r.event_index for r in b if r.run_id == 1] == list(range(1001))
+
+
+def test_ticks_meet_few_runs_that_have_ended(spark):
+    from wattrise.streaming.generator import tick_run_pairs
+
+    runs = _runs(spark, [(1, "hourly", None, 40_000, 1)] + [(k, "hourly", None, k % 9, k) for k in range(2, 2000)])
+    ticks = spark.range(50_000).withColumnRenamed("id", "event_index")
+    pairs = tick_run_pairs(ticks, runs)
+    readings = pairs.where("event_index < events")
+    assert readings.count() == synthetic_readings(runs).count()
+    assert pairs.count() <= 2 * readings.count()

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import READINGS, at, ms
-from wattrise.functions.mean import exact_mean, exact_mean_from, exact_mean_inputs
+from wattrise.functions.mean import exact_mean, integer_mean
 from wattrise.operators.windows import tumbling_average
 from wattrise.plans.readings import household_averages
 from wattrise.sources.generator import ramp_readings
@@ -49,7 +49,7 @@ def test_ramp_averages_of_the_bounded_test_job(spark):
         [(1, "ramp", 3, 30, 7, None, None)],
         "run_id long, preset string, houses int, events long, random_key long, parallelism int, requested_at timestamp",
     )
-    averages = tumbling_average(ramp_readings(runs), ["run_id", "house_id"], "ts", "power", "2 hours", integer=True)
+    averages = tumbling_average(ramp_readings(runs), ["run_id", "house_id"], "ts", "power", "2 hours", integer_mean("power"))
     got = {(r.house_id, r.window_start.hour, r.avg_power) for r in averages.collect()}
     assert got == {
         (0, 0, 6.0), (1, 0, 8.0), (2, 0, 10.0),
@@ -60,7 +60,7 @@ def test_ramp_averages_of_the_bounded_test_job(spark):
 
 def _mean_of(spark, values):
     df = spark.createDataFrame([(1, v) for v in values], "k long, v double")
-    return df.groupBy("k").agg(exact_mean("v").alias("m")).collect()[0].m
+    return exact_mean(df, ["k"], "v", "m").collect()[0].m
 
 
 def test_ieee_special_values(spark):
@@ -76,68 +76,58 @@ def test_ieee_special_values(spark):
 
 def test_integer_mean_counts_overflow_markers(spark):
     df = spark.createDataFrame([(1, 2147483647), (1, 2147483647), (1, 1)], "k int, p int")
-    from wattrise.functions.mean import integer_mean
-
     assert df.groupBy("k").agg(integer_mean("p").alias("m")).collect()[0].m == (2 * 2147483647 + 1) / 3
 
 
 def test_mean_is_identical_under_any_partitioning(spark):
     values = [0.1 * k + 1e-3 * (k % 7) for k in range(1, 400)]
     df = spark.createDataFrame([(k % 3, v) for k, v in enumerate(values)], "k long, v double")
-    one = {r.k: r.m for r in df.coalesce(1).groupBy("k").agg(exact_mean("v").alias("m")).collect()}
-    many = {r.k: r.m for r in df.repartition(13).groupBy("k").agg(exact_mean("v").alias("m")).collect()}
+    one = {r.k: r.m for r in exact_mean(df.coalesce(1), ["k"], "v", "m").collect()}
+    many = {r.k: r.m for r in exact_mean(df.repartition(13), ["k"], "v", "m").collect()}
     assert one == many
 
 
-@settings(max_examples=25, deadline=None)
-@given(st.lists(st.floats(min_value=1e-3, max_value=2e7, allow_nan=False), min_size=1, max_size=30))
-def test_mean_is_correctly_rounded_for_meter_values(spark, values):
-    got = _mean_of(spark, values)
-    exact = sum(Fraction(v) for v in values) / len(values)
-    assert abs(Fraction(got) - exact) <= Fraction(math.ulp(float(exact)))
-
-
 def test_plain_average_columns(spark):
     df = spark.createDataFrame([(1, ms(at(1)), 2.0, 0)], READINGS)
     assert household_averages(df).columns == ["house_id", "window_start", "window_end", "avg_power"]
     assert household_averages(df).where(F.col("avg_power") == 2.0).count() == 1
 
 
-@settings(max_examples=25, deadline=None)
-@given(st.lists(st.floats(min_value=1e-9, max_value=1e-3, allow_nan=False), min_size=1, max_size=30))
-def test_small_means_are_correctly_rounded(spark, values):
-    got = _mean_of(spark, values)
-    exact = sum(Fraction(v) for v in values) / len(values)
-    assert abs(Fraction(got) - exact) <= Fraction(math.ulp(float(exact)))
-
-
-def test_values_outside_the_exact_range_fall_back(spark):
-    assert _mean_of(spark, [1e15, 1.0]) == (1e15 + 1.0) / 2
-    assert _mean_of(spark, [1e-30, 3e-30]) == 2e-30
-    assert _mean_of(spark, [-2.5, 1.25, -0.0]) == -0.4166666666666667
-
-
-def test_huge_values_never_overflow_the_exact_sum(spark):
-    assert _mean_of(spark, [1e300, 1e300, 1.0]) == (2e300 + 1.0) / 3
-    assert _mean_of(spark, [-1e300, 5e18, 1e-300]) == (-1e300 + 5e18) / 3
-    assert _mean_of(spark, [9.3e18] * 3) == 9.3e18
-
-
-@pytest.mark.parametrize("inputs", [False, True])
-def test_mean_of_large_values_is_right_under_any_partitioning(spark, inputs):
-    rows = [(1, 9e14)] * 2000 + [(2, x) for x in [1e16, 3.0, -1e16, 1e16 + 2, 0.1, 7e15, 1e9, -1e9] * 5] + [(3, 1.5e9)] * 3
-    rows += [(4, 1e300), (4, 1e300), (5, 2.5), (5, 1e21)]
-    table = spark.createDataFrame(rows, "k int, v double")
-    found = set()
-    for n in (1, 3, 16):
-        cut = table.repartition(n)
-        if inputs:
-            means = cut.select("k", "v", *exact_mean_inputs("v")).groupBy("k").agg(exact_mean_from("v").alias("m"))
-        else:
-            means = cut.groupBy("k").agg(exact_mean("v").alias("m"))
-        found.add(tuple(sorted(map(tuple, means.collect()))))
-    assert len(found) == 1
-    means = dict(found.pop())
-    mixed = [v for k, v in rows if k == 2]
-    assert means[1] == 9e14 and means[3] == 1.5e9 and means[4] == 1e300 and means[5] == 5e20
-    assert means[2] == pytest.approx(float(sum(map(Fraction, mixed)) / len(mixed)), rel=1e-15)
+any_double = st.floats(allow_nan=False, allow_infinity=False)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(any_double, min_size=1, max_size=12), min_size=1, max_size=30), st.randoms())
+def test_means_of_any_doubles_are_exact_in_any_order(spark, groups, rng):
+    """Half of the values come back with the other sign, so that large ones cancel out."""
+    groups = [g + [-v for v in g if rng.random() < 0.5] for g in groups]
+    rows = [(k, v) for k, g in enumerate(groups) for v in g]
+    expected = {k: float(sum(map(Fraction, g)) / len(g)) for k, g in enumerate(groups)}
+    for parts in (1, 5):
+        rng.shuffle(rows)
+        table = spark.createDataFrame(rows, "k long, v double").repartition(parts)
+        assert {r.k: r.m for r in exact_mean(table, ["k"], "v", "m").collect()} == expected
+
+
+@pytest.mark.parametrize(
+    "values,mean",
+    [
+        ([1e9 + 0.1, -1e9], 0.050000011920928955),
+        ([1e9, -999999999.9999999], 5.960464477539063e-08),
+        ([1e23, 1.0, -1e23, 3.0], 1.0),
+        ([0.1, 0.1, 0.1], 0.1),
+        ([1.7e308, 1.7e308, 1.7e308], 1.7e308),
+        ([5e-324, 5e-324], 5e-324),
+        ([9.3e18] * 3, 9.3e18),
+    ],
+)
+def test_values_that_cancel_out_or_reach_the_ends_of_the_range(spark, values, mean):
+    for k in range(len(values)):
+        assert _mean_of(spark, values[k:] + values[:k]) == mean
+
+
+def test_any_aggregate_of_a_window(spark):
+    rows = [(1, ms(at(1)), 2.0, 0), (1, ms(at(2)), 7.0, 0), (1, ms(at(7)), 3.0, 0)]
+    table = spark.createDataFrame(rows, READINGS).withColumn("ts", F.timestamp_millis("event_ms"))
+    peaks = tumbling_average(table, aggregate=F.max("power")).orderBy("window_start").collect()
+    assert [r.avg_power for r in peaks] == [7.0, 3.0]

@@ -1,154 +1,135 @@
-"""An order-independent IEEE mean for ``groupBy(...).agg(...)``.
+"""An exact mean of doubles that no partitioning or row order can change.
 
 Spark's ``avg`` over doubles adds values in whatever order partitions arrive, so
-its last bits change with the partition count, and equal multisets can get
-different means. Rising-average alerts compare neighbouring means strictly, so
-that noise would let the parallelism decide the result.
-
-``exact_mean`` keeps IEEE semantics for the special values and sums the finite
-values exactly with 64-bit integer sums: each value is split, with exact
-floating-point steps, into its integer part and four 28-bit limbs of its
-fraction (``v = hi + l1/2^28 + l2/2^56 + l3/2^84 + l4/2^112``, exact for every
-value down to 2^-112). Integer sums are associative, so the group totals are the
-same under any partitioning and row order, run inside whole-stage code
-generation, and combine map-side, so a household holding a third of all rows
-still reduces to one buffer per task before the shuffle. Only once per group
-are the totals carried into a decimal and divided by the count, giving the mean
-rounded once. Values from 10^9 up to 10^22 are rare and summed as decimals instead,
-which is as independent of their order and leaves the 64-bit totals no room to
-overflow. Only a group with larger values, or with some below 2^-60 other than
-zero, falls back to a plain double sum.
+its last bits change with the partition count, and large values that cancel out
+leave nothing but those errors. Rising-average alerts compare neighbouring means
+strictly, so that noise would let the parallelism decide the result.
+
+``exact_mean`` adds integers instead. Values are grouped by band: band ``b`` holds
+magnitudes from ``2^(56b-28)`` to ``2^(56b+28)``, and band 0, which also takes zero,
+holds every ordinary reading. Inside a band each value is four whole digits of 28 bits,
+cut off by exact floating-point steps, and each digit is summed as a 64-bit integer,
+which has room for 2^35 readings of one window. A second, much smaller aggregation
+brings together the bands of a group, rarely more than one, and divides their exact
+total by the count, rounding once. All finite doubles are treated alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Finite values below this magnitude, and zero or not below the smallest, are summed
-#: in limbs, which hold each of them exactly; larger ones up to LARGE_LIMIT as decimals.
-EXACT_LIMIT = 1e9
-LARGE_LIMIT = 1e22
-LARGE_DECIMAL = "decimal(38,9)"
-EXACT_SMALLEST = 2.0**-60
-#: Bits per fraction limb and number of limbs.
-LIMB_BITS = 28
-LIMBS = 4
-#: Decimals used once per group to combine the exact totals.
-FRACTION_DECIMAL = "decimal(38,29)"
-TOTAL_DECIMAL = "decimal(38,20)"
-
-
-def _limbs(v: Column) -> list[Column]:
-    """Integer part and fraction limbs of ``v``; every step is exact in binary floating point."""
-    whole = F.floor(v)
-    rest = v - whole
-    parts = [whole]
-    scale = float(2**LIMB_BITS)
-    for _ in range(LIMBS):
-        shifted = rest * F.lit(scale)
-        limb = F.floor(shifted)
-        parts.append(limb)
-        rest = shifted - limb
-    return parts
-
-
-def _combine(totals: list[Column], count: Column) -> Column:
-    """Mean from the limb totals: carry the limbs, then one decimal division.
-
-    Carries use shifts and masks on the exact integer totals; the fraction is
-    assembled in ``decimal(38,29)`` (a limb has at most 9 digits) and the mean is
-    rounded to a double once.
-    """
-    mask = 2**LIMB_BITS - 1
-    carried = list(totals)
-    for i in range(LIMBS, 0, -1):
-        carry = F.shiftright(carried[i], LIMB_BITS)
-        carried[i] = carried[i].bitwiseAND(F.lit(mask).cast("long"))
-        carried[i - 1] = F.try_add(carried[i - 1], carry)
-    fraction = F.lit(0).cast(FRACTION_DECIMAL)
-    for i in range(LIMBS, 0, -1):
-        fraction = ((fraction + carried[i].cast(FRACTION_DECIMAL)) / F.lit(2**LIMB_BITS).cast("decimal(10,0)")).cast(
-            FRACTION_DECIMAL
-        )
-    fine_total = carried[0].try_cast(FRACTION_DECIMAL) + fraction
-    coarse_total = (carried[0].try_cast(TOTAL_DECIMAL) + fraction.cast(TOTAL_DECIMAL)).cast(TOTAL_DECIMAL)
-    per_row = count.cast("decimal(20,0)")
-    # Totals below 10^8 keep 29 fractional digits, so small means stay exact to
-    # far below one unit in the last place; larger totals keep 20.
-    return F.when(F.abs(carried[0]) < F.lit(10**8), (fine_total / per_row).cast("double")).otherwise(
-        (coarse_total / per_row).cast("double")
-    )
+#: Bits per digit, digits per value; a band is two digits wide, so that any value of it
+#: fits four digits with all its bits.
+DIGIT_BITS = 28
+DIGITS = 4
+#: Bands of the values that have no digits.
+NOT_A_NUMBER, POSITIVE_INFINITY, NEGATIVE_INFINITY = 99, 98, 97
+#: A leading part of the total from this size on has more bits than a double.
+ENOUGH = 2**57
+
+
+def _times_power_of_two(v: Column, exponent: Column) -> Column:
+    """``v * 2^exponent`` in two steps, as the whole factor may be no double."""
+    half = F.floor(exponent / 2)
+    return v * F.pow(F.lit(2.0), half) * F.pow(F.lit(2.0), exponent - half)
 
 
-def _in_exact_range(v: Column) -> Column:
-    finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    return finite & (F.abs(v) < F.lit(EXACT_LIMIT)) & ((v == 0) | (F.abs(v) >= F.lit(EXACT_SMALLEST)))
-
-
-def _large(v: Column) -> Column:
-    """A value too large for the limbs as a decimal; null for all others."""
-    return F.when((F.abs(v) >= F.lit(EXACT_LIMIT)) & (F.abs(v) < F.lit(LARGE_LIMIT)), v.cast(LARGE_DECIMAL))
-
-
-def _finish(v: Column, totals: list[Column], n_exact: Column, large: Column) -> Column:
-    """The mean from the values, the limb totals, the count of rows in limbs and the large values."""
-    is_nan = F.isnan(v)
-    pos_inf = v == F.lit(float("inf"))
-    neg_inf = v == F.lit(float("-inf"))
-    finite = v.isNotNull() & ~is_nan & ~pos_inf & ~neg_inf
-    n_nan = F.count_if(is_nan)
-    n_pos = F.count_if(pos_inf)
-    n_neg = F.count_if(neg_inf)
-    n = F.count(v)
-    dbl_sum = F.sum(F.when(finite, v))
-    n_large, large_total = F.count(large), F.try_sum(large)
-    exact_ok = n_exact + n_large == F.count_if(finite)
-    small_total = F.coalesce(_combine(totals, F.lit(1)), F.lit(0.0)).try_cast(LARGE_DECIMAL)
-    with_large = (F.try_add(large_total, small_total) / n.cast("decimal(20,0)")).cast("double")
-    mean = F.when(n_large == 0, _combine(totals, n)).otherwise(with_large)
-    exact_ok = exact_ok & mean.isNotNull()
+def _band(v: Column) -> Column:
+    size = F.abs(v)
+    edge = float(2**DIGIT_BITS)
     return (
-        F.when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
-        .when(n_pos > 0, F.lit(float("inf")))
-        .when(n_neg > 0, F.lit(float("-inf")))
-        .when(exact_ok, mean)
-        .otherwise(dbl_sum / n)
+        F.when((size < edge) & ((size >= 1 / edge) | (size == 0)), 0)
+        .when(F.isnan(v), NOT_A_NUMBER)
+        .when(size == float("inf"), F.when(v > 0, POSITIVE_INFINITY).otherwise(NEGATIVE_INFINITY))
+        .otherwise(F.floor((F.log2(size) + DIGIT_BITS) / (2 * DIGIT_BITS)))
+        .cast("int")
     )
 
 
-def exact_mean(value: str | Column) -> Column:
-    """Aggregate expression: the IEEE mean of a double column.
+def _digits(v: Column, band: Column) -> list[Column]:
+    """The digits of ``v``, highest first, all of its sign; none for NaN and infinities."""
+    rest = F.when(band == 0, v).when(band < NEGATIVE_INFINITY, _times_power_of_two(v, band * (-2 * DIGIT_BITS)))
+    out = []
+    for _ in range(DIGITS):
+        digit = rest.cast("long")
+        out.append(digit)
+        rest = (rest - digit) * F.lit(float(2**DIGIT_BITS))
+    return out
 
-    NaN if any value is NaN or both infinities occur; otherwise plus or minus
-    infinity if one of them occurs; otherwise the mean of the finite values from
-    their exact sum. Nulls are ignored like in ``avg``. For large inputs prefer
-    :func:`exact_mean_inputs` with :func:`exact_mean_from`, which split the
-    values in the projection before the aggregation.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    in_range = _in_exact_range(v)
-    totals = [F.try_sum(F.when(in_range, part).cast("long")) for part in _limbs(v)]
-    return _finish(v, totals, F.count_if(in_range), _large(v))
 
+def _place_total(place: Column) -> Column:
+    """Sum of the digits that the bands in ``_parts`` have at ``place``, whose weight is ``2^(28 place)``."""
+    zero = F.lit(0).cast("long")
+    return F.aggregate("_parts", zero, lambda s, p: s + F.coalesce(F.get(p.digits, p.band * 2 - place), zero))
 
-def exact_mean_inputs(value: str, prefix: str = "_limb") -> list[Column]:
-    """Limb columns of ``value`` to add in the projection before an aggregation.
 
-    Computing the limbs once per row in a projection, instead of inside each sum,
-    keeps the per-row work to a few arithmetic steps (2.6x faster in a 40 M-row
-    aggregation). Values outside the exact range get null limbs.
+def _with_mean(groups: DataFrame) -> DataFrame:
+    """Add up the digits of all bands in ``_parts`` and divide by ``_count``, rounding once, as ``_mean``.
+
+    Digits are carried upwards from the lowest place. Then the total is read from its
+    highest place down until it has more bits than a double can hold; what cancels out
+    higher up has vanished by then.
     """
-    v = F.col(value)
-    in_range = _in_exact_range(v)
-    limbs = [F.when(in_range, part).cast("long").alias(f"{prefix}{i}") for i, part in enumerate(_limbs(v))]
-    return [*limbs, _large(v).alias(f"{prefix}_large")]
+    whole = "decimal(38,0)"
+    places = F.sequence(F.col("_lowest"), F.array_max("_parts.band") * 2)
+    carried = F.aggregate(
+        F.transform(places, _place_total),
+        F.struct(F.lit(0).cast("long").alias("carry"), F.array().cast("array<bigint>").alias("lower")),
+        lambda s, total: F.struct(
+            F.shiftright(s.carry + total, DIGIT_BITS).alias("carry"),
+            F.array_prepend(s.lower, F.pmod(s.carry + total, F.lit(2**DIGIT_BITS))).alias("lower"),
+        ),
+        lambda s: F.array_prepend(s.lower, s.carry),
+    )
+    read = F.aggregate(
+        "_carried",
+        F.struct(F.lit(0).cast(whole).alias("total"), F.lit(0).alias("digits")),
+        lambda s, digit: F.when(
+            F.abs(s.total) < ENOUGH,
+            F.struct((s.total * 2**DIGIT_BITS + digit).cast(whole).alias("total"), (s.digits + 1).alias("digits")),
+        ).otherwise(s),
+    )
+    # At most 26 digits before the point and twelve after it, whatever the count.
+    ratio = (F.col("_read.total").cast("decimal(26,0)") / F.col("_count").cast("decimal(11,0)")).cast("double")
+    place = F.col("_lowest") + F.size("_carried") - F.col("_read.digits")
+    return (
+        groups.withColumn("_lowest", F.array_min("_parts.band") * 2 - (DIGITS - 1))
+        .withColumn("_carried", carried)
+        .withColumn("_read", read)
+        .withColumn("_mean", _times_power_of_two(ratio, place * DIGIT_BITS))
+    )
+
 
+def exact_mean(
+    df: DataFrame, keys: Sequence[str], value: str, name: str = "avg_power", window: Column | None = None
+) -> DataFrame:
+    """The IEEE mean of ``value`` for each group: ``keys..., name``.
 
-def exact_mean_from(value: str, prefix: str = "_limb") -> Column:
-    """Aggregate expression: :func:`exact_mean` over limbs added by :func:`exact_mean_inputs`."""
-    totals = [F.try_sum(F.col(f"{prefix}{i}")) for i in range(LIMBS + 1)]
-    return _finish(F.col(value), totals, F.count(F.col(f"{prefix}0")), F.col(f"{prefix}_large"))
+    NaN if any value is NaN or both infinities occur; otherwise plus or minus infinity
+    if one of them occurs; otherwise the exact mean of the finite values. Nulls are
+    ignored like in ``avg``. On a stream, ``window`` is the event-time window to group
+    by as well; the result has it as the column ``window``.
+    """
+    v = F.col(value)
+    windows = [] if window is None else ["window"]
+    digits = [f"_digit{i}" for i in range(DIGITS)]
+    split = df.withColumn("_band", _band(v))
+    split = split.select("*", *(d.alias(n) for d, n in zip(_digits(v, F.col("_band")), digits)))
+    by_band = split.groupBy(*keys, *([] if window is None else [window.alias("window")]), "_band").agg(
+        F.count(v).alias("_count"), *(F.sum(n).alias(n) for n in digits)
+    )
+    groups = by_band.groupBy(*keys, *windows).agg(
+        F.sum("_count").alias("_count"),
+        F.collect_list(F.struct(F.col("_band").alias("band"), F.array(*digits).alias("digits"))).alias("_parts"),
+    )
+    nan, up, down = (F.array_contains("_parts.band", b) for b in (NOT_A_NUMBER, POSITIVE_INFINITY, NEGATIVE_INFINITY))
+    special = F.when(nan | (up & down), float("nan")).when(up, float("inf")).when(down, float("-inf"))
+    finite = F.filter("_parts", lambda p: p.band < NEGATIVE_INFINITY)
+    groups = _with_mean(groups.withColumn("_special", special).withColumn("_parts", finite))
+    return groups.select(*keys, *windows, F.coalesce("_special", "_mean").alias(name))
 
 
 def integer_mean(value: str | Column) -> Column:

@@ -5,9 +5,8 @@ size counted from 1970-01-01 00:00 UTC, so a reading exactly on a boundary falls
 in the later window. Only windows holding at least one reading produce a row;
 empty windows are not filled.
 
-The plan is one hash aggregation: partial aggregates per task, an exchange on
-``(key, window_start)``, and final aggregates. A hot household costs one buffer
-per window per task before the shuffle, whatever its share of the rows.
+Readings are aggregated in each task before the exchange, so a hot household costs
+one buffer per window per task, whatever its share of the rows.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattrise.functions.mean import exact_mean_from, exact_mean_inputs, integer_mean
+from wattrise.functions.mean import exact_mean
 
 HOUR_MS = 3_600_000
 
@@ -49,25 +48,34 @@ def tumbling_average(
     ts: str = "ts",
     value: str = "power",
     size: str | int = "6 hours",
-    integer: bool = False,
+    aggregate: Column | None = None,
 ) -> DataFrame:
     """One row per key and non-empty window: ``keys..., window_start, window_end, avg_power``.
 
-    ``integer`` selects the exact integer mean instead of the IEEE double mean.
+    ``aggregate`` is any aggregate expression over the readings of a window, such as
+    ``F.max("power")``, to take in place of the exact mean of ``value``.
     """
     key_cols = [keys] if isinstance(keys, str) else list(keys)
     width = size_ms(size)
     start_ms = window_start_ms(epoch_ms(F.col(ts)), width)
-    inputs = [] if integer else exact_mean_inputs(value)
-    mean = integer_mean(value) if integer else exact_mean_from(value)
-    return (
-        df.select(*key_cols, start_ms.alias("_start_ms"), F.col(value), *inputs)
-        .groupBy(*key_cols, "_start_ms")
-        .agg(mean.alias("avg_power"))
-        .select(
-            *key_cols,
-            F.timestamp_millis("_start_ms").alias("window_start"),
-            F.timestamp_millis(F.col("_start_ms") + F.lit(width)).alias("window_end"),
-            "avg_power",
-        )
+    staged = df.withColumn("_start_ms", start_ms)
+    by = [*key_cols, "_start_ms"]
+    if aggregate is None:
+        found = exact_mean(staged.select(*by, value), by, value)
+    else:
+        found = staged.groupBy(*by).agg(aggregate.alias("avg_power"))
+    return found.select(
+        *key_cols,
+        F.timestamp_millis("_start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("_start_ms") + F.lit(width)).alias("window_end"),
+        "avg_power",
     )
+
+
+def streaming_average(
+    df: DataFrame, keys: Sequence[str], window: Column, value: str = "power", aggregate: Column | None = None
+) -> DataFrame:
+    """:func:`tumbling_average` on a stream: ``keys..., window, avg_power`` as event-time windows close."""
+    if aggregate is None:
+        return exact_mean(df, keys, value, window=window)
+    return df.groupBy(*keys, window.alias("window")).agg(aggregate.alias("avg_power"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattrise.functions.layouts import reading_line
+from wattrise.functions.mean import integer_mean
 from wattrise.operators.patterns import rising_alerts, time_block
 from wattrise.operators.windows import tumbling_average
 from wattrise.session import ensure_utc, scratch_root
@@ -37,7 +38,7 @@ def ramp_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ramp_averages(readings: DataFrame) -> DataFrame:
-    return tumbling_average(readings, RUN_HOUSE, "ts", "power", "2 hours", integer=True)
+    return tumbling_average(readings, RUN_HOUSE, "ts", "power", "2 hours", integer_mean("power"))
 
 
 def ramp_window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattrise.functions.layouts import tick_line
+from wattrise.functions.mean import integer_mean
 from wattrise.operators.patterns import rising_alerts
 from wattrise.operators.readings import with_event_time
 from wattrise.operators.windows import tumbling_average
@@ -23,7 +24,7 @@ def valid_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def tick_averages(ticks: DataFrame, size: str) -> DataFrame:
-    return tumbling_average(valid_ticks(ticks), "meter_id", "ts", "power", size, integer=True)
+    return tumbling_average(valid_ticks(ticks), "meter_id", "ts", "power", size, integer_mean("power"))
 
 
 def tick_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ than ``v`` events. At any moment each run has emitted a prefix of its readings,
 with the same values as the batch generator, and a restart resumes at the
 checkpointed tick.
 
-The tick stream is joined to the runs on the chunk of indices a tick falls in
-(an equi-join with the static run table cut into chunks), so no nested-loop join
-is needed however many runs there are.
+Runs are dealt into groups of about equal length, and a tick is only sent to groups
+whose runs can still have a reading for it. So the join of ticks and runs handles at
+most twice as many pairs as it gives readings, however few runs outlast the others.
 
 Windows per run: every run keeps its own clock (a half-hourly run with many
 households advances slowly, an hourly run quickly), so one event-time watermark
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wattrise.functions.mean import exact_mean_from, exact_mean_inputs
+from wattrise.operators.windows import streaming_average
 from wattrise.session import ensure_utc, scratch_root
 from wattrise.sinks.files import make_dirs
 from wattrise.sinks.streams import append_to_folder
@@ -42,14 +42,37 @@ from wattrise.streaming.pipeline import alerts_schema, averages_schema, rising_a
 #: Tick time advances one second per tick index.
 TICK_MS = 1000
 WINDOW_MS = 6 * 3_600_000
-#: Parts that the runs are dealt over; a micro-batch joins them in as many tasks.
-RUN_PARTS = 64
+#: Runs of like length that share a group; each tick is copied once for each group.
+GROUP_RUNS = 256
 
 
-def spread_runs(runs: DataFrame) -> DataFrame:
-    """Valid runs, dealt over ``RUN_PARTS`` parts that ticks are joined with."""
+def grouped_runs(runs: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Valid runs with their ``_length`` and ``_part``, and how many parts each length has.
+
+    The length is the number of binary digits of a run's last index, so the runs of one
+    length have between half as many readings and as many as the longest among them.
+    """
     valid = valid_runs(runs).where(F.col("events") > 0)
-    return valid.withColumn("_part", F.pmod(F.xxhash64("run_id"), F.lit(RUN_PARTS)).cast("int"))
+    valid = valid.withColumn("_length", F.length(F.regexp_replace(F.bin(F.col("events") - 1), "^0", "")))
+    # At most 64 rows, one for each length.
+    sizes = [(r["_length"], -(-r["count"] // GROUP_RUNS)) for r in valid.groupBy("_length").count().collect()]
+    parts = F.lit(1)
+    for length, n in sizes:
+        parts = F.when(F.col("_length") == length, n).otherwise(parts)
+    return valid.withColumn("_part", F.pmod(F.xxhash64("run_id"), parts).cast("int")), sorted(sizes)
+
+
+def tick_run_pairs(ticks: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every tick with each run of a group that may still go on at it."""
+    grouped, sizes = grouped_runs(runs)
+    groups = []
+    for length, n in sizes:
+        parts = F.sequence(F.lit(0), F.lit(n - 1))
+        group = F.transform(parts, lambda part: F.struct(F.lit(length).alias("_length"), part.alias("_part")))
+        groups.append(F.when(F.shiftright("event_index", length) == 0, group))
+    none = F.array().cast("array<struct<_length:int,_part:int>>")
+    reached = F.flatten(F.array_compact(F.array(*groups))) if groups else none
+    return ticks.select("*", F.inline(reached)).join(grouped, ["_length", "_part"])
 
 
 def tick_stream(spark: SparkSession, rows_per_second: int, partitions: int | None = None) -> DataFrame:
@@ -67,13 +90,11 @@ def tick_stream(spark: SparkSession, rows_per_second: int, partitions: int | Non
 def generated_stream(spark: SparkSession, runs: DataFrame, rows_per_second: int) -> DataFrame:
     """Readings of every valid run as a stream, ``event_index`` order within a run.
 
-    A tick yields the reading of that index in every run that still goes on, so each
-    tick is copied once for each part of the runs and joined there. Runs may be of any
-    length, up to one that never ends.
+    A tick yields the reading of that index in every run that still goes on. Runs may be
+    of any length, up to one that never ends.
     """
-    parts = F.explode(F.sequence(F.lit(0), F.lit(RUN_PARTS - 1)))
-    ticks = tick_stream(spark, rows_per_second).withColumn("_part", parts)
-    joined = ticks.join(spread_runs(runs), "_part").where(F.col("event_index") < F.col("events"))
+    pairs = tick_run_pairs(tick_stream(spark, rows_per_second), runs)
+    joined = pairs.where(F.col("event_index") < F.col("events"))
     i = F.col("event_index")
     power = F.when(F.col("preset") == "ramp", (i * 2).cast("double")).otherwise(random_power(F.col("random_key"), i))
     return joined.select(
@@ -104,9 +125,8 @@ def generated_averages(readings: DataFrame) -> DataFrame:
     return (
         readings.withColumn("_start_ms", start_ms)
         .withColumn("_gap", gap)
-        .select("run_id", "house_id", "_start_ms", "tick_time", "_gap", "power", *exact_mean_inputs("power"))
-        .groupBy("run_id", "house_id", "_start_ms", F.session_window("tick_time", F.col("_gap")))
-        .agg(exact_mean_from("power").alias("avg_power"))
+        .select("run_id", "house_id", "_start_ms", "tick_time", "_gap", "power")
+        .transform(streaming_average, ["run_id", "house_id", "_start_ms"], F.session_window("tick_time", F.col("_gap")))
         .select(
             "run_id",
             "house_id",
