@@ -162,3 +162,26 @@ def test_repeated_rows_across_small_blocks(spark, draws, windows):
         (r.house_id, r.first_start, r.fourth_start, r.fourth_avg) for r in steps_from_matches(matches).collect()
     )
     assert got == brute_force(rows)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(published_row, min_size=0, max_size=40), st.integers(1, 3))
+def test_whole_sequences_across_small_blocks(spark, draws, windows):
+    from wattrise.operators.patterns import time_block
+    from wattrise.plans.published import rising_sequences
+
+    rows = [(k, at(6 * s).replace(tzinfo=None), at(6 * s + 6).replace(tzinfo=None), v) for k, s, v in draws if s is not None]
+    expected = []
+    for key in {r[0] for r in rows}:
+        own = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], math.isnan(r[3]), 0.0 if math.isnan(r[3]) else r[3]))
+        run = []
+        for r in [*own, (key, None, None, math.nan)]:
+            if run and not r[3] > run[-1][3]:
+                if len(run) >= 2:
+                    expected.append((key, run[0][1], run[-1][2], len(run), run[0][3], run[-1][3]))
+                run = []
+            if r[3] > 0:
+                run.append(r)
+    table = spark.createDataFrame(rows, AVERAGES)
+    found = rising_sequences(table, 2, time_block(windows=windows))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)

@@ -8,23 +8,29 @@ ascending with NaN last; the rising pattern runs over that sequence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattrise.functions.layouts import average_line
-from wattrise.operators.patterns import match_steps, repeated_rising_matches
+from wattrise.operators.patterns import blocked_lags, collapse_repeats, match_steps, repeated_rising_matches, time_block
 from wattrise.operators.readings import usable
 from wattrise.session import ensure_utc
 from wattrise.sources.tables import read_averages
 
 
+#: Windows in a time block of published averages, a week: a household's weeks are matched in
+#: different tasks.
+SEQUENCE_BLOCK = 28
+
+
 def sequenced_averages(averages: DataFrame) -> DataFrame:
     """Published averages that can take part in a sequence: start and value present."""
     return usable(averages, ["house_id", "window_start", "avg_power"])
 
 
 def matches_over_published(averages: DataFrame, partitions: int | None = None) -> DataFrame:
-    return repeated_rising_matches(sequenced_averages(averages), "house_id", partitions=partitions)
+    block = time_block(windows=SEQUENCE_BLOCK)
+    return repeated_rising_matches(sequenced_averages(averages), "house_id", partitions=partitions, block=block)
 
 
 def alerts_from_matches(matches: DataFrame) -> DataFrame:
@@ -53,27 +59,44 @@ def rising_match_steps(spark: SparkSession, tables_dir: str, partitions: int | N
     return steps_from_matches(matches_over_published(read_averages(spark, tables_dir), partitions))
 
 
-def rising_average_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole rising sequences over the published averages, where alerts report each further window.
+def rising_sequences(averages: DataFrame, least: int = 4, block: Column | None = None) -> DataFrame:
+    """Longest stretches of a household's successive entries that are positive and strictly rising.
 
-    A sequence is a longest stretch of a household's successive entries that are
-    positive and strictly rising; those of at least four entries are listed.
+    Lists those of at least ``least`` entries. Rises are found in each time block, with the
+    last entry before it in view, and numbered on from block to block, so that a sequence may
+    span any number of them while no task sorts more than one.
     """
-    ensure_utc(spark)
-    entries = Window.partitionBy("house_id").orderBy("window_start", "avg_power", "window_end")
-    value = F.col("avg_power")
-    before = F.lag(value).over(entries)
+    block = time_block(windows=SEQUENCE_BLOCK) if block is None else block
+    value, order = F.col("avg_power"), ["window_start", "avg_power", "window_end", "copy"]
+    # A repeated entry ends one sequence with its first copy and may start another with its
+    # last; copies between them stand alone.
+    entries = collapse_repeats(sequenced_averages(averages), ["house_id"])
+    entries = entries.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2)).cast("int"))))
+    entries = blocked_lags(entries, ["house_id"], order, 1, order, block)
+    before = F.col("_step1_avg_power")
     goes_on = F.coalesce((before > 0) & (value > before) & ~F.isnan(value), F.lit(False))
-    rows = read_averages(spark, tables_dir).where(F.col("window_start").isNotNull() & value.isNotNull())
-    rows = rows.withColumn("_new", (~goes_on).cast("long")).withColumn("_run", F.sum("_new").over(entries.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = rows.where((value > 0) & ~F.isnan(value)).groupBy("house_id", "_run").agg(
+    rows = entries.select("house_id", *order, (~goes_on).cast("long").alias("_new"), block.alias("_block"))
+
+    within = Window.partitionBy("house_id", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    blocks = Window.partitionBy("house_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    started = rows.groupBy("house_id", "_block").agg(F.sum("_new").alias("_started"))
+    started = started.withColumn("_started", F.coalesce(F.sum("_started").over(blocks), F.lit(0)))
+    rows = rows.withColumn("_run", F.sum("_new").over(within)).join(started, ["house_id", "_block"])
+    runs = rows.where((value > 0) & ~F.isnan(value)).groupBy("house_id", (F.col("_started") + F.col("_run")).alias("_run"))
+    found = runs.agg(
         F.min("window_start").alias("sequence_start"),
         F.max("window_end").alias("sequence_end"),
         F.count("*").alias("entries"),
         F.min(value).alias("first_avg"),
         F.max(value).alias("last_avg"),
     )
-    return runs.where("entries >= 4").drop("_run")
+    return found.where(F.col("entries") >= least).drop("_run")
+
+
+def rising_average_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole rising sequences over the published averages, where alerts report each further window."""
+    ensure_utc(spark)
+    return rising_sequences(read_averages(spark, tables_dir))
 
 
 def average_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
