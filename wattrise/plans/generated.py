@@ -8,17 +8,18 @@ generates the readings of the rest on the cluster; see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattrise.functions.layouts import reading_line
 from wattrise.functions.mean import integer_mean
 from wattrise.operators.patterns import rising_alerts, time_block
-from wattrise.operators.windows import tumbling_average
+from wattrise.operators.windows import size_ms, tumbling_average
 from wattrise.session import ensure_utc, scratch_root
 from wattrise.sinks.files import write_and_read, write_text
 from wattrise.sources.generator import ramp_readings as ramp_rows
 from wattrise.sources.generator import synthetic_readings as synthetic_rows
-from wattrise.sources.generator import valid_runs
+from wattrise.sources.generator import PowerFunction, valid_runs
 from wattrise.sources.tables import read_runs
 
 RUN_HOUSE = ["run_id", "house_id"]
@@ -76,11 +77,20 @@ def feeder_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generated_alert_job(
-    spark: SparkSession, runs: DataFrame, out_dir: str, partitions: int | None = None
+    spark: SparkSession,
+    runs: DataFrame,
+    out_dir: str,
+    partitions: int | None = None,
+    power: PowerFunction | None = None,
+    step: str | None = None,
 ) -> DataFrame:
-    """Generate, average and match: writes readings, averages and alerts tables."""
+    """Generate, average and match: writes readings, averages and alerts tables.
+
+    ``power`` and ``step``, such as ``"15 minutes"``, replace those of the presets.
+    """
     ensure_utc(spark)
-    readings = write_and_read(spark, synthetic_rows(runs), f"{out_dir}/readings")
+    rows = synthetic_rows(runs, power=power, step_ms=size_ms(step) if step else None)
+    readings = write_and_read(spark, rows, f"{out_dir}/readings")
     averages = tumbling_average(readings, RUN_HOUSE, "ts", "power", "6 hours")
     averages = write_and_read(spark, averages, f"{out_dir}/averages", partitions)
     alerts = rising_alerts(averages, RUN_HOUSE, partitions=partitions, block=time_block())
@@ -93,6 +103,18 @@ def generated_rising_alerts(spark: SparkSession, tables_dir: str, partitions: in
     return generated_alert_job(spark, read_runs(spark, tables_dir), out, partitions)
 
 
+def daily_load_curve(index: Column, house: Column, ts: Column) -> Column:
+    """Power that climbs from 10 by an eighth each quarter hour and falls back once a day, an hour earlier for each next house."""
+    quarter_hours = F.floor(F.unix_millis(ts) / 900_000)
+    return F.lit(10.0) + F.pmod(quarter_hours + house * 4, F.lit(96)) / 8
+
+
+def load_curve_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert job on a load curve every 15 minutes, to try it on readings whose alerts are known."""
+    out = scratch_root(spark, "load_curve_alerts")
+    return generated_alert_job(spark, read_runs(spark, tables_dir), out, power=daily_load_curve, step="15 minutes")
+
+
 def _generated_sql(power_ramp: str) -> str:
     return f"""
 WITH runs AS (
@@ -157,3 +179,22 @@ FROM valid, range(events) AS r(i)
 
 #: 2-hour ramp averages with house and bounds dropped, in DuckDB SQL.
 RAMP_WINDOW_AVERAGE_VALUES_SQL = f"SELECT run_id, avg_power FROM ({RAMP_WINDOW_AVERAGES_SQL})"
+
+#: Alerts on the daily load curve: the same job over readings every quarter hour, in DuckDB SQL.
+LOAD_CURVE_ALERTS_SQL = f"""
+WITH runs AS (
+  SELECT run_id, events, coalesce(houses, CASE lower(trim(preset, ' \t\n\r')) WHEN 'hourly' THEN 10 WHEN 'ramp' THEN 3 END)::BIGINT AS houses
+  FROM generator_runs WHERE lower(trim(preset, ' \t\n\r')) IN ('hourly', 'half_hourly', 'ramp') AND events >= 0
+), readings AS (
+  SELECT run_id, i % houses AS house_id, i // houses + 1 AS quarter FROM runs, range(events) AS r(i) WHERE houses > 0
+), averages AS (
+  SELECT run_id, house_id, quarter // 24 AS slot, avg(10 + (quarter + 4 * house_id) % 96 / 8) AS avg_power
+  FROM readings GROUP BY ALL
+), steps AS (
+  SELECT *, lag(avg_power, 3) OVER w AS a1, lag(avg_power, 2) OVER w AS a2, lag(avg_power, 1) OVER w AS a3
+  FROM averages WINDOW w AS (PARTITION BY run_id, house_id ORDER BY slot)
+)
+SELECT run_id, house_id, avg_power AS power, epoch_ms(1514764800000 + slot * 21600000) AS window_start,
+       epoch_ms(1514764800000 + (slot + 1) * 21600000) AS window_end
+FROM steps WHERE 0 < a1 AND a1 < a2 AND a2 < a3 AND a3 < avg_power
+"""

@@ -15,7 +15,7 @@ from wattrise.operators.late import flag_late, window_closings
 from wattrise.operators.patterns import rising_alerts
 from wattrise.operators.readings import usable
 from wattrise.operators.windows import size_ms
-from wattrise.plans.readings import RISING_AVERAGE_ALERTS_SQL, household_averages
+from wattrise.plans.readings import HOUSEHOLD_WINDOW_AVERAGES_SQL, RISING_AVERAGE_ALERTS_SQL, household_averages
 from wattrise.session import ensure_utc, scratch_root
 from wattrise.sinks.files import write_and_read
 from wattrise.sources.feed import accepted_frames, parse_frames
@@ -71,6 +71,36 @@ def live_alert_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each window, its readings in time and late, and how far losing the late ones moved averages.
+
+    ``lost_averages`` counts households with late readings only. The shifts are taken over
+    those with a finite average both with and without the late readings; differences within
+    rounding count as none.
+    """
+    ensure_utc(spark)
+    out = scratch_root(spark, "late_window_report")
+    flagged = write_and_read(spark, late_readings(read_readings(spark, tables_dir)), f"{out}/flagged")
+    start = F.timestamp_millis(F.col("event_ms") - F.pmod("event_ms", F.lit(WINDOW_MS)))
+    counts = flagged.groupBy(start.alias("window_start")).agg(
+        F.count_if(~F.col("late")).alias("on_time"), F.count_if("late").alias("late")
+    )
+    by = ["house_id", "window_start", "window_end"]
+    live = household_averages(flagged.where("not late")).withColumnRenamed("avg_power", "live")
+    both = household_averages(flagged).join(live, by, "left")
+    full, moved = F.col("avg_power"), F.abs(F.col("live") - F.col("avg_power"))
+    finite = (F.abs("live") < float("inf")) & (F.abs(full) < float("inf"))
+    shift = F.when(finite, F.when(moved <= F.abs(full) * 1e-9, 0.0).otherwise(moved))
+    shifts = both.groupBy("window_start", "window_end").agg(
+        F.count_if(F.col("live").isNull()).alias("lost_averages"),
+        F.avg(shift).alias("mean_shift"),
+        F.max(shift).alias("max_shift"),
+    )
+    return shifts.join(counts, "window_start").select(
+        "window_start", "window_end", "on_time", "late", "lost_averages", "mean_shift", "max_shift"
+    )
+
+
 #: Late readings by brute force (every earlier arrival), in DuckDB SQL.
 LATE_READING_DROPS_SQL = """
 WITH v AS (
@@ -149,3 +179,26 @@ SELECT house_id, window_start, window_end, l.power AS live_power, f.power AS ful
          (SELECT min(ingest_ms) FROM arrivals WHERE event_ms >= epoch_ms(window_end)) END AS raised_ms
 FROM live_alerts l FULL JOIN full_alerts f USING (house_id, window_start, window_end)
 """
+
+#: Readings in time and late by window and what the loss did to the averages, in DuckDB SQL.
+LATE_WINDOW_REPORT_SQL = f"""
+WITH full_averages AS ({HOUSEHOLD_WINDOW_AVERAGES_SQL}),
+live_averages AS ({HOUSEHOLD_WINDOW_AVERAGES_SQL.replace("meter_readings", f"({ADMITTED_READINGS_SQL})")}),
+shifts AS (
+  SELECT window_start, window_end, l.avg_power AS live,
+         CASE WHEN isfinite(l.avg_power) AND isfinite(f.avg_power) THEN
+           CASE WHEN abs(l.avg_power - f.avg_power) <= 1e-9 * abs(f.avg_power) THEN 0
+                ELSE abs(l.avg_power - f.avg_power) END END AS shift
+  FROM full_averages f LEFT JOIN live_averages l USING (house_id, window_start, window_end)
+), all_rows AS (
+  SELECT epoch_ms(event_ms - (((event_ms % 21600000) + 21600000) % 21600000)) AS window_start, count(*) AS n
+  FROM meter_readings WHERE house_id IS NOT NULL AND event_ms IS NOT NULL AND power IS NOT NULL GROUP BY ALL
+), late_rows AS (
+  SELECT epoch_ms(event_ms - (((event_ms % 21600000) + 21600000) % 21600000)) AS window_start, count(*) AS n
+  FROM ({LATE_READING_DROPS_SQL}) GROUP BY ALL
+)
+SELECT window_start, window_end, any_value(a.n - coalesce(d.n, 0)) AS on_time, any_value(coalesce(d.n, 0)) AS late,
+       count(*) FILTER (live IS NULL) AS lost_averages, avg(shift) AS mean_shift, max(shift) AS max_shift
+FROM shifts JOIN all_rows a USING (window_start) LEFT JOIN late_rows d USING (window_start)
+GROUP BY window_start, window_end
+"""

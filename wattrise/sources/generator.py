@@ -24,6 +24,8 @@ many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,21 +125,27 @@ def reading_time(index: Column, houses: Column, step_ms: Column) -> Column:
     return F.timestamp_millis(F.lit(BASE_MS) + rounds * step_ms)
 
 
-def synthetic_readings(runs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Readings of every valid run: ``run_id, event_index, house_id, ts, power``."""
+#: Power of a reading from its index, household and time.
+PowerFunction = Callable[[Column, Column, Column], Column]
+
+
+def synthetic_readings(
+    runs: DataFrame, chunk_rows: int = CHUNK_ROWS, power: PowerFunction | None = None, step_ms: int | None = None
+) -> DataFrame:
+    """Readings of every valid run: ``run_id, event_index, house_id, ts, power``.
+
+    ``power`` and ``step_ms`` replace the presets' power and time between readings.
+    """
     valid = valid_runs(runs)
     rows = run_indices(valid, chunk_rows)
     i = F.col("event_index")
-    power = F.when(F.col("preset") == "ramp", (i * 2).cast("double")).otherwise(
-        random_power(F.col("random_key"), i)
-    )
-    return rows.select(
-        "run_id",
-        "event_index",
-        F.pmod(i, F.col("houses")).alias("house_id"),
-        reading_time(i, F.col("houses"), F.col("step_ms")).alias("ts"),
-        power.alias("power"),
-    )
+    house = F.pmod(i, F.col("houses"))
+    ts = reading_time(i, F.col("houses"), F.lit(step_ms) if step_ms else F.col("step_ms"))
+    if power is None:
+        value = F.when(F.col("preset") == "ramp", (i * 2).cast("double")).otherwise(random_power(F.col("random_key"), i))
+    else:
+        value = power(i, house, ts)
+    return rows.select("run_id", "event_index", house.alias("house_id"), ts.alias("ts"), value.alias("power"))
 
 
 def java_int(value: Column) -> Column:
