@@ -28,12 +28,12 @@ def _arrays(rows: list[tuple], schema: pa.Schema) -> list[pa.Array]:
     return [pa.array(list(values), type=field.type) for values, field in zip(columns, schema)]
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A batch in halves, and these in halves, until each part is small."""
     if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
         middle = batch.num_rows // 2
-        yield from _slices(batch.slice(0, middle))
-        yield from _slices(batch.slice(middle))
+        yield from slices(batch.slice(0, middle))
+        yield from slices(batch.slice(middle))
     else:
         yield batch
 
@@ -49,7 +49,7 @@ def map_rows(df: DataFrame, start: Callable[[], RowFunction], schema: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for part in _slices(batch):
+            for part in slices(batch):
                 rows = list(work(*(c.to_pylist() for c in part.columns)))
                 yield pa.RecordBatch.from_arrays(_arrays(rows, out), schema=out)
 
@@ -65,7 +65,7 @@ def stream_rows(df: DataFrame, run: Callable[[Iterator[tuple]], Iterator[tuple]]
     out = to_arrow_schema(StructType.fromDDL(schema))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in _slices(batch))
+        parts = (part for batch in batches for part in slices(batch))
         rows = run(row for part in parts for row in zip(*(c.to_pylist() for c in part.columns)))
         while some := list(islice(rows, OUTPUT_ROWS)):
             yield pa.RecordBatch.from_arrays(_arrays(some, out), schema=out)
@@ -94,7 +94,7 @@ def append_columns(df: DataFrame, inputs: list[str], start: Callable[[], RowFunc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for part in _slices(batch):
+            for part in slices(batch):
                 columns = part.columns
                 rows = list(work(*(c.to_pylist() for c in columns[len(kept) :])))
                 arrays = [c.cast(f.type) for c, f in zip(columns[: len(kept)], out)] + _arrays(rows, added)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from wattrise.llm.bpe import encode_texts
 from wattrise.llm.licenses import detect_licenses
 from wattrise.llm.neighbours import nearest_neighbours
+from wattrise.llm.periodic import periodic_runs
 from wattrise.llm.phrases import NEAR, find_contamination
 from wattrise.llm.pii import find_personal_data
 from wattrise.llm.quality import fit_quality, held_out, score_quality
 from wattrise.llm.repeats import repeated_passages
+from wattrise.llm.resampling import resample
 from wattrise.llm.simhash import near_duplicates
+from wattrise.llm.urls import judge_urls, rule_of
 from wattrise.llm.warc import normalise_archives, read_index, read_records, with_revisits, write_archives
 from wattrise.session import scratch_root
 
@@ -120,6 +123,43 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: Host rules of the page filter: whole suffixes, with exceptions for some of their sections.
+PAGE_RULES = [
+    rule_of("allow", "org/"),
+    rule_of("block", "example.org/es/"),
+    rule_of("block", "example.org/en/1"),
+    rule_of("allow", "com/fr/"),
+    rule_of("block", "com/de/"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page, by rules for its URL or, where none fits, by how the URL looks."""
+    return judge_urls(table(spark, tables_dir, "pages"), PAGE_RULES)
+
+
+def document_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by their likeness to the benchmark texts."""
+    return resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the strongest one, and digests of all and of what stays."""
+    found = periodic_runs(documents.select("doc_id", "text"))
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')")
+    best = F.col("strongest")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        best["start"].alias("start"),
+        best["length"].alias("length"),
+        best["period"].alias("period"),
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding among all others."""
     vectors = table(spark, tables_dir, "embeddings")
