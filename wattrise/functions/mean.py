@@ -103,33 +103,43 @@ def _with_mean(groups: DataFrame) -> DataFrame:
     )
 
 
-def exact_mean(
-    df: DataFrame, keys: Sequence[str], value: str, name: str = "avg_power", window: Column | None = None
-) -> DataFrame:
-    """The IEEE mean of ``value`` for each group: ``keys..., name``.
+def band_sums(df: DataFrame, keys: Sequence[str], value: str, window: Column | None = None) -> DataFrame:
+    """Exact sums of ``value`` by group and band: ``keys..., _band, _count, _digit0...``.
 
-    NaN if any value is NaN or both infinities occur; otherwise plus or minus infinity
-    if one of them occurs; otherwise the exact mean of the finite values. Nulls are
-    ignored like in ``avg``. On a stream, ``window`` is the event-time window to group
-    by as well; the result has it as the column ``window``.
+    Sums of several tables can be put together with ``unionByName`` before :func:`mean_of_sums`.
     """
     v = F.col(value)
-    windows = [] if window is None else ["window"]
     digits = [f"_digit{i}" for i in range(DIGITS)]
     split = df.withColumn("_band", _band(v))
     split = split.select("*", *(d.alias(n) for d, n in zip(_digits(v, F.col("_band")), digits)))
-    by_band = split.groupBy(*keys, *([] if window is None else [window.alias("window")]), "_band").agg(
-        F.count(v).alias("_count"), *(F.sum(n).alias(n) for n in digits)
-    )
-    groups = by_band.groupBy(*keys, *windows).agg(
-        F.sum("_count").alias("_count"),
-        F.collect_list(F.struct(F.col("_band").alias("band"), F.array(*digits).alias("digits"))).alias("_parts"),
+    windows = [] if window is None else [window.alias("window")]
+    return split.groupBy(*keys, *windows, "_band").agg(F.count(v).alias("_count"), *(F.sum(n).alias(n) for n in digits))
+
+
+def mean_of_sums(sums: DataFrame, keys: Sequence[str], name: str = "avg_power") -> DataFrame:
+    """The mean of each group from its :func:`band_sums`: ``keys..., name``."""
+    digits = F.array(*(f"_digit{i}" for i in range(DIGITS))).alias("digits")
+    groups = sums.groupBy(*keys).agg(
+        F.sum("_count").alias("_count"), F.collect_list(F.struct(F.col("_band").alias("band"), digits)).alias("_parts")
     )
     nan, up, down = (F.array_contains("_parts.band", b) for b in (NOT_A_NUMBER, POSITIVE_INFINITY, NEGATIVE_INFINITY))
     special = F.when(nan | (up & down), float("nan")).when(up, float("inf")).when(down, float("-inf"))
     finite = F.filter("_parts", lambda p: p.band < NEGATIVE_INFINITY)
     groups = _with_mean(groups.withColumn("_special", special).withColumn("_parts", finite))
-    return groups.select(*keys, *windows, F.coalesce("_special", "_mean").alias(name))
+    return groups.select(*keys, F.coalesce("_special", "_mean").alias(name))
+
+
+def exact_mean(
+    df: DataFrame, keys: Sequence[str], value: str, name: str = "avg_power", window: Column | None = None
+) -> DataFrame:
+    """The IEEE mean of ``value`` for each group: ``keys..., name``.
+
+    NaN if any value is NaN or both infinities occur; otherwise plus or minus infinity
+    if one of them occurs; otherwise the exact mean of the finite values. Nulls are
+    ignored like in ``avg``. On a stream, ``window`` is the event-time window to group
+    by as well; the result has it as the column ``window``.
+    """
+    return mean_of_sums(band_sums(df, keys, value, window), [*keys, *([] if window is None else ["window"])], name)
 
 
 def integer_mean(value: str | Column) -> Column:

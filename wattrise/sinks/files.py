@@ -42,6 +42,13 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def committed_under(spark: SparkSession, pattern: str) -> list[str]:
+    """Completed batch writes whose path matches ``pattern``, in the order of their names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    system = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(s.getPath().getParent()) for s in system.globStatus(hpath) or [])
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents if missing, on whatever file system it names."""
     jvm = spark.sparkContext._jvm
