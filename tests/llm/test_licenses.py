@@ -58,3 +58,32 @@ def test_null_empty_and_extra_columns(spark):
     rows = spark.createDataFrame([(1, None, 7), (2, "", 8), (3, "MIT license", 9)], "doc_id int, text string, n_words int")
     found = {r.doc_id: (r.n_words, len(r.base)) for r in licenses.detect_licenses(rows).collect()}
     assert found == {1: (0, 0), 2: (0, 0), 3: (2, 1)}
+
+
+def test_common_forms_give_their_label_with_version():
+    cases = {
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "licensed under GPLv3": "gpl-3",
+        "GPL v3": "gpl-3",
+        "the LGPL, version 2.1": "lgpl-2.1",
+        "Licensed under the Apache 2.0 license": "apache-2.0",
+        "License: MPL 2.0": "mpl-2.0",
+        "MIT licensed": "mit",
+    }
+    for text, label in cases.items():
+        assert label in _labels(text), text
+        assert not {x for x in _labels(text) if x != label and label.startswith(x)}, text
+
+
+def test_ordinary_text_gives_none():
+    for text in (
+        "American Sign Language (ASL)",
+        "import matplotlib as mpl",
+        "Neither the name of the king nor his age",
+        "an MIT professor saw the EPL 2-0",
+        "Apache 2.0 served the pages",
+    ):
+        assert _labels(text) == [], text

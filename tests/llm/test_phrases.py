@@ -67,7 +67,7 @@ def test_proximity_matches(spark):
     windows = phrases.test_windows(spark.createDataFrame([(1, item)], "item_id bigint, text string"))
     terms = windows.selectExpr("explode(terms) term").distinct()
     anchored = phrases._anchored(windows, phrases._term_counts(documents, terms), near=0.9)
-    postings = phrases.build_postings(documents, terms)
+    postings = phrases.build_postings(documents, phrases.anchor_terms(anchored, near=0.9))
     found = phrases.match_windows(postings, anchored, near=0.9).select("doc_id", "exact").distinct().collect()
     assert (2, False) in found
     assert (1, True) in found and (3, True) not in found and (3, False) not in found
@@ -84,3 +84,17 @@ def test_near_copies_are_returned_beside_exact_ones(spark):
     assert not any(r.contaminated or r.n_hit for r in found.values())
     alone = phrases.find_contamination(documents.where("doc_id = 1"), items, near=phrases.NEAR).collect()
     assert [(r.n_near, r.near_item_ids) for r in alone] == [(13, ["7"])]  # the changed term is absent from the corpus
+
+
+def test_a_common_word_as_an_item_stores_no_text_and_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "PART_POSTINGS", 50)
+    documents = spark.createDataFrame([(k, "the cat and the dog " * 30) for k in range(20)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "the"), (2, "cat and")], "item_id bigint, text string")
+    windows = phrases.test_windows(items)
+    terms = windows.selectExpr("explode(terms) term").distinct()
+    for near in (None, phrases.NEAR):
+        anchored = phrases._anchored(windows, phrases._term_counts(documents, terms), near)
+        postings = phrases.build_postings(documents, phrases.anchor_terms(anchored, near)).where("term = 'the'")
+        assert postings.selectExpr("max(size(around))", "count(*)", "count(distinct part)").first() == (1, 1200, 24)
+    found = phrases.find_contamination(documents, items)
+    assert {(r.n_words, r.n_hit, *r.item_ids) for r in found.collect()} == {(150, 120, "1", "2")}

@@ -25,10 +25,11 @@ from wattrise.llm.common import stage_table
 DIRECTIONS = 8
 #: Chance at which a nearer vector beyond the visited leaves counts as ruled out.
 CONFIDENCE = 0.9
-#: Vectors that the upper tree is fitted on at most; every vector is indexed.
-SAMPLE_ROWS = 20_000
 CELL_ROWS = 8_192
-MAX_CELLS = 4_096
+#: The upper tree is fitted on the projections of a sample, so many for each cell but this
+#: many at least; every vector is indexed.
+CELL_SAMPLE = 16
+SAMPLE_ROWS = 20_000
 LEAF_ROWS = 128
 #: A matrix product may differ from the exact sum by this much.
 ROUNDING = 1e-9
@@ -157,6 +158,13 @@ def _visit(members: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     return rows.repartition("cell").sortWithinPartitions("cell", "visitor").mapInPandas(run, FOUND)
 
 
+def _projections(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        if len(batch):
+            vectors = np.array(batch.vector.tolist(), dtype=np.float64)
+            yield pd.DataFrame({"point": list((_unit(vectors) @ directions(vectors.shape[1])).astype(np.float32))})
+
+
 def _nearest(found: DataFrame, k: int) -> DataFrame:
     by_query = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)
@@ -186,10 +194,11 @@ def nearest_neighbours(
     # Each length has an upper tree of its own, whose cells are numbered on from the last one's.
     upper, base, cells = {}, {}, 0
     for width, count in sorted(rows.groupBy(F.size("vector")).count().collect()):
-        depth, points = min(_depth(count, CELL_ROWS), int(math.log2(MAX_CELLS))), np.zeros((0, DIRECTIONS))
+        depth, points = _depth(count, CELL_ROWS), np.zeros((0, DIRECTIONS))
         if depth:
-            sample = rows.where(F.size("vector") == width).orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toPandas()
-            points = _unit(np.array(sample.vector.tolist(), dtype=np.float64)) @ directions(width)
+            size = max(SAMPLE_ROWS, CELL_SAMPLE * 2**depth)
+            sample = rows.where(F.size("vector") == width).orderBy(F.xxhash64("id")).limit(size)
+            points = np.array(sample.mapInPandas(_projections, "point array<float>").toPandas().point.tolist(), dtype=np.float64)
         upper[width], base[width] = KdTree(points, depth), cells
         cells += 2**depth
     asked = usable_vectors(queries, key, vector).distinct()

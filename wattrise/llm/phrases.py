@@ -3,9 +3,9 @@
 Every test item is cut into windows of consecutive words. A first pass counts the
 windows' terms over the whole corpus; the rarest term of each window then stands for
 it. A second pass stores a posting for every occurrence of these terms, with its
-position and the words around it. Postings are matched with the windows at the offset
-of the rarest term, then of the second rarest, then word by word. All of it consists
-of Spark's own operators.
+position and as many words around it as the term's windows reach. Postings are matched
+with the windows at the offset of the rarest term, then of the second rarest, then word
+by word. All of it consists of Spark's own operators.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ WINDOW_WORDS = 13
 NEAR = 0.9
 #: Terms broadcast at once; a larger vocabulary takes several passes over the corpus.
 BLOCK_TERMS = 100_000
+#: Postings of one term that are matched in one place; a more frequent term is dealt out.
+PART_POSTINGS = 500
 
 #: What stands between words: all ASCII but letters and digits.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -80,23 +82,36 @@ def _anchored(windows: DataFrame, counts: DataFrame, near: float | None = None)
         "size",
         "anchor.term",
         "anchor.place",
+        "anchor.n",
         F.expr("if(k = 0, rank[least(1, size - 1)].term, null)").alias("second"),
         F.expr("rank[least(1, size - 1)].place - rank[0].place").alias("apart"),
     )
 
 
-def build_postings(documents: DataFrame, terms: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """The positional index of the given terms, and the word count of every document.
+def anchor_terms(anchored: DataFrame, near: float | None = None) -> DataFrame:
+    """``term, before, after, parts``: what the index needs to know of each anchor.
 
-    A posting is ``doc_id, pos, term`` with ``around``, the up to ``width - 1`` words on
-    either side, and ``at``, the term's own place among these. The row at position 0
+    ``before`` and ``after`` are how many words its windows reach to either side, and
+    ``parts`` the number of places that its postings are dealt over.
+    """
+    left = F.col("place") if near is None else F.col("size") - 1
+    right = F.col("size") - 1 - (F.col("place") if near is None else 0)
+    parts = F.ceil(F.max("n") / PART_POSTINGS).cast("int")
+    return anchored.groupBy("term").agg(F.max(left).alias("before"), F.max(right).alias("after"), parts.alias("parts"))
+
+
+def build_postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """The positional index of the given :func:`anchor_terms`, and the word count of every document.
+
+    A posting is ``doc_id, pos, term, part`` with ``around``, the term and the words that its
+    windows can reach, and ``at``, the term's own place among these. The row at position 0
     also carries ``n_words``, and stands for every document, indexed term or not.
     """
     words = F.split(F.coalesce("text", F.lit("")), _BETWEEN)  # an empty word may stand at either end
     count = F.expr("size(words) - int(words[0] = '') - int(size(words) > 1 and words[size(words) - 1] = '')")
     tokens = documents.select("doc_id", words.alias("words")).select("doc_id", "words", F.posexplode("words").alias("pos", "word"))
     tokens = tokens.withColumn("lowered", F.lower("word"))
-    before = F.least("pos", F.lit(width - 1))
+    before = F.least("pos", "before")
     parts = []
     for k, block in enumerate(_blocks(terms)):
         found = tokens.join(F.broadcast(block), F.col("lowered") == F.col("term"), "left")
@@ -106,7 +121,8 @@ def build_postings(documents: DataFrame, terms: DataFrame, width: int = WINDOW_W
                 "doc_id",
                 "pos",
                 "term",
-                F.when(F.col("term").isNotNull(), F.slice("words", F.col("pos") - before + 1, 2 * width - 1)).alias("around"),
+                F.when(F.col("term").isNotNull(), F.slice("words", F.col("pos") - before + 1, before + 1 + F.col("after"))).alias("around"),
+                F.pmod(F.xxhash64("doc_id", "pos"), "parts").cast("int").alias("part"),
                 before.alias("at"),
                 F.when((F.col("pos") == 0) & F.lit(k == 0), count).cast("bigint").alias("n_words"),
             )
@@ -122,7 +138,8 @@ def match_windows(postings: DataFrame, anchored: DataFrame, near: float | None =
     at least that share of a window's distinct terms stands around one of its anchors, none
     further from it than the window is long.
     """
-    pairs = postings.where("term is not null").join(anchored, "term")
+    parts = anchor_terms(anchored, near).select("term", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    pairs = postings.where("term is not null").join(anchored.join(parts, "term"), ["term", "part"])
     candidate = F.expr("at >= place and lower(get(around, at + apart)) = second")
     whole = _fold(F.array_join(F.expr("slice(around, at - place + 1, size)"), " "))
     exact = F.when(candidate, whole == F.col("phrase")).otherwise(False)
@@ -169,7 +186,7 @@ def find_contamination(
     windows = stage_table(test_windows(items, width), "windows")
     terms = windows.select(F.explode("terms").alias("term")).select(F.lower("term").alias("term")).distinct()
     anchored = stage_table(_anchored(windows, _term_counts(documents, stage_table(terms, "terms")), near), "anchors")
-    postings = build_postings(documents, anchored.select("term").distinct(), width)
+    postings = build_postings(documents, stage_table(anchor_terms(anchored, near), "anchor-terms"))
     matches = stage_table(match_windows(postings, anchored, near), "matches")
     found = postings.where("n_words is not null").select("doc_id", "n_words")
     columns = [F.col("doc_id"), F.col("n_words")]

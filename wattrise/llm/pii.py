@@ -2,8 +2,11 @@
 
 Plain identifiers are found in the text as it stands. Texts that show a disguise
 (look-alike characters, spelled digits, "at" and "dot" for the signs) also pass
-through a chain of rewriting steps, each of which carries every character's source
-range along, so what is found in the rewritten text maps back to the original.
+through a chain of rewriting steps, each of which keeps its edits, so what is found in
+the rewritten text maps back to the original.
+
+Every span has a confidence. "At" and "dot" as plain words also stand in ordinary sentences,
+so an address made of them is sure only where something announces it.
 """
 
 from __future__ import annotations
@@ -94,51 +97,83 @@ _DOT = re.compile(rf"(?<=[A-Za-z0-9]){_DOT_WORD}(?=[A-Za-z0-9])", re.I)
 _AT_BRACKETS = re.compile(r"(?<=[A-Za-z0-9])\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*(?=[A-Za-z0-9])", re.I)
 #: A bare "at" is also a word of plain text: it counts only before a disguised dot.
 _AT_WORD = re.compile(rf"(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+{_DOT_WORD}[A-Za-z0-9])", re.I)
+#: Spelled numbers with disguised dots between them, however short each number is.
+_NUMBERS = rf"{_NUMBER}(?:[ -]{_NUMBER})*"
+_DOT_BETWEEN = re.compile(_DOT_WORD, re.I)
+_SPELLED_DOTS = re.compile(rf"\b{_NUMBERS}(?:{_DOT_WORD}{_NUMBERS})+\b", re.I)
+_WORDS_FOR_SIGNS = re.compile(r"[a-z]\s+(?:at|dot)\s+(?=[a-z])", re.I)
+#: What stands before an address that is written out: a word for mail or contact, or a colon or bracket.
+_ANNOUNCED = re.compile(r"(?:\b(?:e-?mail|mail|contact|address|write|reach)\b[^.!?\n]*|[:<(\[]\s*)\Z", re.I)
 _PLUS = re.compile(r"\bplus\s+(?=[0-9])", re.I)
 _HINTS = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]|\sdot\s|\bplus\s+[0-9]", re.I)
 
 
 class Rewritten:
-    """A text under rewriting, with the source range of each of its characters."""
+    """A text under rewriting, with the edits of every step."""
 
     def __init__(self, text: str) -> None:
         self.text = text
-        self.starts = list(range(len(text)))
-        self.ends = list(range(1, len(text) + 1))
+        #: For each step the edits' new starts, new ends, old starts and old ends.
+        self.steps: list[tuple[list[int], list[int], list[int], list[int]]] = []
 
     def replace(self, pattern: re.Pattern[str], by: Callable[[str], str]) -> None:
         """Replace each match; all new characters stand for the whole match."""
-        text, starts, ends, done = [], [], [], 0
+        parts, edits, done, size = [], ([], [], [], []), 0, 0
         for m in pattern.finditer(self.text):
-            a, b = m.span()
             new = by(m[0])
-            text += [self.text[done:a], new]
-            starts += self.starts[done:a] + [self.starts[a]] * len(new)
-            ends += self.ends[done:a] + [self.ends[b - 1]] * len(new)
-            done = b
-        if done:
-            self.text = "".join([*text, self.text[done:]])
-            self.starts = starts + self.starts[done:]
-            self.ends = ends + self.ends[done:]
+            size += m.start() - done
+            for column, place in zip(edits, (size, size + len(new), *m.span())):
+                column.append(place)
+            parts += [self.text[done : m.start()], new]
+            size, done = size + len(new), m.end()
+        if parts:
+            self.text = "".join([*parts, self.text[done:]])
+            self.steps.append(edits)
+
+    def source(self, start: int, end: int) -> tuple[int, int]:
+        """The range of the first text that a range of the present one stands for."""
+        for new_starts, new_ends, old_starts, old_ends in reversed(self.steps):
+            k, n = bisect_right(new_starts, start) - 1, bisect_right(new_starts, end - 1) - 1
+            if k >= 0:
+                start = old_starts[k] if start < new_ends[k] else start - new_ends[k] + old_ends[k]
+            if n >= 0:
+                end = old_ends[n] if end <= new_ends[n] else end - new_ends[n] + old_ends[n]
+        return start, end
 
 
 def _digits(words: str) -> str:
     return "".join(DIGIT_WORDS[w] for w in re.split("[ -]", words.lower()))
 
 
+def _dotted(words: str) -> str:
+    return ".".join(map(_digits, _DOT_BETWEEN.split(words)))
+
+
+def _confidence(text: str, start: int, end: int) -> float:
+    """How surely a disguised span is one: less where it rests on plain words that nothing announces."""
+    signs = "@" in text[start:end] or not _WORDS_FOR_SIGNS.search(text, start, end)
+    if signs or _ANNOUNCED.search(text[max(0, start - 40) : start]):
+        return 0.9
+    return 0.5
+
+
 def disguised(text: str) -> list[Span]:
-    """Identifiers that show only once look-alikes, spelled digits and signs are undone."""
+    """Identifiers that show only once look-alikes, spelled digits and signs are undone.
+
+    An address that ends in a single letter is none.
+    """
     odd = not text.isascii() and _ODD.search(text)
     spelled = _SPELLED.search(text)
     if not (odd or spelled or _HINTS.search(text)):
         return []
     r = Rewritten(text.translate(_SAME_TABLE) if odd else text)
+    r.replace(_SPELLED_DOTS, _dotted)
     r.replace(_SPELLED, _digits)
     r.replace(_AT_WORD, lambda _: "@")
     r.replace(_AT_BRACKETS, lambda _: "@")
     r.replace(_DOT, lambda _: ".")
     r.replace(_PLUS, lambda _: "+")
-    return [(r.starts[a], r.ends[b - 1], kind) for a, b, kind in identifiers(r.text)]
+    return [(*r.source(a, b), kind) for a, b, kind in identifiers(r.text) if kind != "email" or r.text[b - 2] != "."]
 
 
 def _beyond(spans: Iterable[Span], plain: Iterable[Span]) -> list[Span]:
@@ -161,18 +196,21 @@ def personal_spans(text: str | None) -> list[dict]:
     if not text:
         return []
     plain = identifiers(text)
-    spans = [(a, KINDS.index(kind), b, True) for a, b, kind in plain]
-    spans += [(a, KINDS.index(kind), b, False) for a, b, kind in _beyond(disguised(text), plain)]
-    return [{"kind": KINDS[k], "start": a, "end": b, "plain": p} for a, k, b, p in sorted(set(spans))]
+    spans = [(a, KINDS.index(kind), b, True, 1.0) for a, b, kind in plain]
+    spans += [(a, KINDS.index(kind), b, False, _confidence(text, a, b)) for a, b, kind in _beyond(disguised(text), plain)]
+    return [{"kind": KINDS[k], "start": a, "end": b, "plain": p, "confidence": c} for a, k, b, p, c in sorted(set(spans))]
 
 
-SPANS = "array<struct<kind:string,start:int,end:int,plain:boolean>>"
+SPANS = "array<struct<kind:string,start:int,end:int,plain:boolean,confidence:double>>"
+#: Spans less sure than this are reported but not masked.
+LEAST_CONFIDENCE = 0.6
 
 
 def find_personal_data(df: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
     """Add ``spans``: where each whole text holds personal data, in code points, end exclusive.
 
-    A null or empty text has none. ``plain`` is false for what a disguise hid.
+    A null or empty text has none. ``plain`` is false for what a disguise hid, and
+    ``confidence`` from 0 to 1 says how surely it did.
     """
     return append_columns(df, [text], lambda: lambda texts: ((personal_spans(t),) for t in texts), f"`{spans}` {SPANS}")
 
@@ -188,12 +226,15 @@ def _mask(text: str | None, spans: Iterable[dict]) -> str | None:
     return "".join([*out, text[done:]])
 
 
-def mask_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
+def mask_personal_data(df: DataFrame, text: str = "text", least: float = LEAST_CONFIDENCE) -> DataFrame:
     """Replace each span of personal data in ``text`` by its kind in brackets, as ``[EMAIL]``.
 
+    Spans with less than the ``least`` confidence stay.
     Of overlapping spans the first names the kind and all are removed. Null stays null.
     """
-    masked = append_columns(
-        df, [text], lambda: lambda texts: ((_mask(t, personal_spans(t)),) for t in texts), f"`{text}` string"
-    )
+
+    def masked_text(value: str | None) -> str | None:
+        return _mask(value, (s for s in personal_spans(value) if s["confidence"] >= least))
+
+    masked = append_columns(df, [text], lambda: lambda texts: ((masked_text(t),) for t in texts), f"`{text}` string")
     return masked.select(*(F.col(f"`{c}`") for c in df.columns))

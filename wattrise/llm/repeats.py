@@ -186,17 +186,18 @@ def repeated_passages(
 
 def remove_passages(df: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` with the passages cut out of its texts; documents without one stay as they are."""
-    spans = passages.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("start_char", "end_char"))).alias("_spans"))
+    own = "_spans" + "_" * max(map(len, df.columns))  # a name that no column can have
+    spans = passages.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("start_char", "end_char"))).alias(own))
 
     def start() -> Callable[[list, list], Iterable[tuple]]:
-        def cut(value: str | None, own: list[dict] | None) -> str | None:
+        def cut(value: str | None, cuts: list[dict] | None) -> str | None:
             parts, done = [], 0
-            for s in own or []:
+            for s in cuts or []:
                 parts.append((value or "")[done : s["start_char"]])
                 done = s["end_char"]
-            return "".join([*parts, value[done:]]) if own and value is not None else value
+            return "".join([*parts, value[done:]]) if cuts and value is not None else value
 
         return lambda texts, found: ((cut(t, s),) for t, s in zip(texts, found))
 
-    cleaned = append_columns(df.join(spans, key, "left"), [text, "_spans"], start, f"`{text}` string")
+    cleaned = append_columns(df.join(spans, key, "left"), [text, own], start, f"`{text}` string")
     return cleaned.select(*(F.col(f"`{c}`") for c in df.columns))

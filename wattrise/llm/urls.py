@@ -102,10 +102,10 @@ def with_features(df: DataFrame, url: str) -> DataFrame:
 
 def suffix_shares(examples: DataFrame) -> DataFrame:
     """How many examples each host suffix has and the share of them that is blocked."""
-    overall = examples.agg(F.avg("label").alias("_overall"))
+    overall = examples.agg(F.avg("label")).first()[0] or 0.0
     counts = examples.groupBy("_suffix").agg(F.count("*").cast("double").alias("suffix_count"), F.sum("label").alias("_blocked"))
-    share = (F.col("_blocked") + F.col("_overall") * SUFFIX_PRIOR) / (F.col("suffix_count") + SUFFIX_PRIOR)
-    return counts.join(F.broadcast(overall)).select("_suffix", "suffix_count", share.alias("suffix_blocked"))
+    share = (F.col("_blocked") + F.lit(overall * SUFFIX_PRIOR)) / (F.col("suffix_count") + SUFFIX_PRIOR)
+    return counts.select("_suffix", "suffix_count", share.alias("suffix_blocked"))
 
 
 class UrlModel(NamedTuple):
