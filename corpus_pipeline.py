@@ -28,8 +28,9 @@ LEAST_QUALITY = 0.3
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the compression classifier rejects."""
     model = fit_quality(docs, table(spark, tables_dir, "labels"))
-    scored = score_quality(docs, model, score="_quality")
-    return scored.where(F.col("_quality") >= LEAST_QUALITY).select(docs.columns)
+    score = "quality" + "_" * max(map(len, docs.columns))  # a name that no column can have
+    scored = score_quality(docs, model, score=score)
+    return scored.where(F.col(score) >= LEAST_QUALITY).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
