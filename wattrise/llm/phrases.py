@@ -139,7 +139,9 @@ def match_windows(postings: DataFrame, anchored: DataFrame, near: float | None =
     further from it than the window is long.
     """
     parts = anchor_terms(anchored, near).select("term", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    pairs = postings.where("term is not null").join(anchored.join(parts, "term"), ["term", "part"])
+    # Dealt anew by part, or the join would take up the dealing by term alone.
+    dealt = anchored.join(parts, "term").repartition("term", "part")
+    pairs = postings.where("term is not null").join(dealt, ["term", "part"])
     candidate = F.expr("at >= place and lower(get(around, at + apart)) = second")
     whole = _fold(F.array_join(F.expr("slice(around, at - place + 1, size)"), " "))
     exact = F.when(candidate, whole == F.col("phrase")).otherwise(False)
