@@ -7,6 +7,10 @@ import math
 import re
 import zlib
 
+import pytest
+from conftest import data_dir
+
+from wattrise.llm.queries import document_resampling, table
 from wattrise.llm.resampling import resample
 
 WORDS = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -48,6 +52,21 @@ def test_weights_and_draws_equal_those_by_hand(spark):
     assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == _by_hand(docs, target)
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_the_query_over_whole_tables(spark, scale):
+    docs = [tuple(r) for r in table(spark, data_dir(scale), "documents").select("doc_id", "text").collect()]
+    target = [r.text for r in table(spark, data_dir(scale), "benchmark").select("text").collect()]
+    found = document_resampling(spark, data_dir(scale)).collect()
+    assert len(found) == len(docs) and {r.doc_id: tuple(r)[1:] for r in found} == _by_hand(docs, target)
+
+
+def test_repeated_rows_are_each_returned_and_ranked_once(spark):
+    text = " ".join(f"w{k}" for k in range(30))
+    docs = spark.createDataFrame([(7, text)] * 60 + [(None, text)] * 20, "doc_id long, text string")
+    found = resample(docs, docs).collect()
+    assert len(found) == 80 and sorted(r["rank"] for r in found if r["rank"]) == [1, 2, 3]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert resample(docs.where("false"), docs.where("false")).count() == 0

@@ -26,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattrise.llm.common import slices, append_columns, stage_table
@@ -124,17 +124,15 @@ def weigh(df: DataFrame, gains: np.ndarray, text: str = "text") -> DataFrame:
     return append_columns(df, [text], start, "n_words bigint, n_features bigint, weight bigint")
 
 
-def ranked(df: DataFrame, score: str = "score", key: str = "doc_id") -> DataFrame:
-    """``key`` and ``rank`` from 1 on, by falling score and then key, sorted in many tasks."""
-    order = [F.desc(score), F.asc(key)]
+def ranked(df: DataFrame, *order: Column) -> DataFrame:
+    """Add ``rank``, every row's place from 1 on in the given order, sorted in many tasks."""
     place = F.monotonically_increasing_id()  # task number above the 33 bits of the place in it
-    placed = df.select(key, score).repartitionByRange(*order).sortWithinPartitions(*order).select(key, place.alias("_place"))
-    placed = stage_table(placed, "ranks").select(
-        key, F.shiftright("_place", 33).alias("_task"), (F.col("_place").bitwiseAND(2**33 - 1) + 1).alias("_in_task")
-    )
+    placed = stage_table(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", place), "ranks")
+    placed = placed.withColumn("_task", F.shiftright("_place", 33))
     earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)  # one row for each task
     tasks = placed.groupBy("_task").count().select("_task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
-    return placed.join(F.broadcast(tasks), "_task").select(key, (F.col("_before") + F.col("_in_task")).alias("rank"))
+    rank = F.col("_before") + F.col("_place").bitwiseAND(2**33 - 1) + 1
+    return placed.join(F.broadcast(tasks), "_task").select(*df.columns, rank.alias("rank"))
 
 
 def resample(
@@ -143,6 +141,7 @@ def resample(
     """``doc_id, n_features, weight, score, rank`` of every document; the rank only of those drawn.
 
     ``percent`` of the documents with at least ``least_words`` words are drawn, rounded down.
+    Repeated rows count one by one. A row with a null ``doc_id`` has no score and is never drawn.
     """
     gains = bucket_gains(bucket_counts(docs, buckets=buckets), bucket_counts(target, buckets=buckets))
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
@@ -150,6 +149,8 @@ def resample(
     noise = F.floor(F.log(-F.log(draw)) * -1000.0)
     weighed = weigh(docs.select("doc_id", "text"), gains).withColumn("score", F.col("weight") + noise)
     weighed = stage_table(weighed.drop("text"), "weights")
-    able = weighed.where(F.col("n_words") >= least_words)
-    ranks = ranked(able).where(F.col("rank") <= percent * able.count() // 100)
-    return weighed.join(ranks, "doc_id", "left").select("doc_id", "n_features", "weight", "score", "rank")
+    able = (F.col("n_words") >= least_words) & F.col("doc_id").isNotNull()
+    drawn = percent * weighed.where(able).count() // 100
+    # Those that may be drawn come first, so that the ranks need no join by key.
+    rows = ranked(weighed, F.desc(able), F.desc("score"), F.asc("doc_id"))
+    return rows.select("doc_id", "n_features", "weight", "score", F.when(F.col("rank") <= drawn, F.col("rank")).alias("rank"))
