@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from conftest import data_dir
-from wattrise.plans import feed, generated, late, published, readings, reports, ticks
+from wattrise.plans import feed, generated, late, nightly, published, readings, reports, ticks
 
 TABLES = ["meter_readings", "meter_ticks", "window_averages", "feed_lines", "generator_runs", "events"]
 
@@ -41,6 +41,11 @@ CHECKS = [
     (late.late_reading_drops, late.LATE_READING_DROPS_SQL),
     (late.late_feed_drops, late.LATE_FEED_DROPS_SQL),
     (late.live_alert_audit, late.LIVE_ALERT_AUDIT_SQL),
+    (late.late_window_report, late.LATE_WINDOW_REPORT_SQL),
+    (late.feeder_late_report, late.FEEDER_LATE_REPORT_SQL),
+    (nightly.nightly_alert_changes, nightly.NIGHTLY_ALERT_CHANGES_SQL),
+    (generated.load_curve_alerts, generated.LOAD_CURVE_ALERTS_SQL),
+    (generated.ramp_window_average_values, generated.RAMP_WINDOW_AVERAGE_VALUES_SQL),
     (published.rising_average_sequences, published.RISING_AVERAGE_SEQUENCES_SQL),
 ]
 

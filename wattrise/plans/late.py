@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wattrise.operators.late import flag_late, window_closings
 from wattrise.operators.patterns import rising_alerts
 from wattrise.operators.readings import usable
+from wattrise.operators.slowest import SOURCE_STATE, flag_late_after, watermark_steps, with_reached
 from wattrise.operators.windows import size_ms
 from wattrise.plans.readings import HOUSEHOLD_WINDOW_AVERAGES_SQL, RISING_AVERAGE_ALERTS_SQL, household_averages
 from wattrise.session import ensure_utc, scratch_root
@@ -101,6 +102,27 @@ def late_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feeder_late_report(spark: SparkSession, tables_dir: str, idle: str = "1 hour") -> DataFrame:
+    """For each feeder, its readings and how many are late under either rule for event time.
+
+    ``late_after_fastest`` counts those lost if event time follows the furthest reading of
+    any feeder, ``late_after_slowest`` if it follows the slowest feeder heard from within
+    ``idle``. Their difference is what the second rule saves, at the price of later alerts.
+    """
+    ensure_utc(spark)
+    frames = late_frames(accepted_frames(parse_frames(read_feed(spark, tables_dir))))
+    frames = frames.select("feeder_id", "received_ms", "ts", F.col("late").alias("after_fastest"))
+    frames = write_and_read(spark, frames, f"{scratch_root(spark, 'feeder_late_report')}/flagged")
+    event_ms = F.unix_millis("ts")
+    arrivals = with_reached(frames, "feeder_id", "received_ms", event_ms, WINDOW_MS)
+    steps = watermark_steps(arrivals, spark.createDataFrame([], SOURCE_STATE), WINDOW_MS, size_ms(idle))
+    return flag_late_after(frames, steps, "received_ms", event_ms, WINDOW_MS).groupBy("feeder_id").agg(
+        F.count("*").alias("readings"),
+        F.count_if("after_fastest").alias("late_after_fastest"),
+        F.count_if("late").alias("late_after_slowest"),
+    )
+
+
 #: Late readings by brute force (every earlier arrival), in DuckDB SQL.
 LATE_READING_DROPS_SQL = """
 WITH v AS (
@@ -202,3 +224,27 @@ SELECT window_start, window_end, any_value(a.n - coalesce(d.n, 0)) AS on_time, a
 FROM shifts JOIN all_rows a USING (window_start) LEFT JOIN late_rows d USING (window_start)
 GROUP BY window_start, window_end
 """
+
+#: Late readings of each feeder after the fastest and after the slowest one, in DuckDB SQL.
+FEEDER_LATE_REPORT_SQL = f"""
+WITH v AS (
+  SELECT feeder_id, received_ms, epoch_ms(ts) AS event_ms FROM ({FEED_LINE_INGEST_SQL})
+), sent AS (
+  SELECT feeder_id, received_ms, max(event_ms) AS furthest FROM v GROUP BY ALL
+), progress AS (
+  SELECT feeder_id, received_ms, max(furthest) OVER so_far AS reached, lead(received_ms) OVER so_far AS next
+  FROM sent WINDOW so_far AS (PARTITION BY feeder_id ORDER BY received_ms)
+), instants AS (
+  SELECT i.received_ms, max(p.reached) AS fastest, min(p.reached) FILTER (i.received_ms - p.received_ms <= 3600000) AS slowest
+  FROM (SELECT DISTINCT received_ms FROM v) i
+  JOIN progress p ON p.received_ms <= i.received_ms AND i.received_ms < coalesce(p.next, 9223372036854775807)
+  GROUP BY i.received_ms
+), marks AS (
+  SELECT received_ms, max(fastest) OVER earlier AS fastest, max(slowest) OVER earlier AS slowest
+  FROM instants WINDOW earlier AS (ORDER BY received_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT feeder_id, count(*) AS readings,
+       count(*) FILTER (fastest // 21600000 > event_ms // 21600000) AS late_after_fastest,
+       count(*) FILTER (slowest // 21600000 > event_ms // 21600000) AS late_after_slowest
+FROM v JOIN marks USING (received_ms) GROUP BY feeder_id
+"""
