@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from wattrise.sources.generator import ramp_readings, synthetic_readings, valid_runs
 
 RUNS = "run_id long, preset string, houses int, events long, random_key long, parallelism int, requested_at timestamp"
@@ -92,3 +94,21 @@ def test_ticks_meet_few_runs_that_have_ended(spark):
     readings = pairs.where("event_index < events")
     assert readings.count() == synthetic_readings(runs).count()
     assert pairs.count() <= 2 * readings.count()
+
+
+def test_readings_of_a_generated_window_are_added_up_before_the_exchange(spark):
+    from wattrise.streaming.generator import generated_averages
+
+    runs = _runs(spark, [(1, "hourly", None, 600, 1)])
+    readings = synthetic_readings(runs).coalesce(1).withColumns(
+        {
+            "tick_time": F.timestamp_millis(F.col("event_index") * 1000),
+            "houses": F.lit(10).cast("long"),
+            "events": F.lit(600).cast("long"),
+            "step_ms": F.lit(3_600_000).cast("long"),
+        }
+    )
+    averages = generated_averages(readings)
+    assert averages.count() == 110
+    plan = averages._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "session_window" not in plan

@@ -14,11 +14,11 @@ most twice as many pairs as it gives readings, however few runs outlast the othe
 Windows per run: every run keeps its own clock (a half-hourly run with many
 households advances slowly, an hourly run quickly), so one event-time watermark
 cannot close windows for all of them. Instead the watermark is on tick time,
-and each (run, house, 6-hour window) group is a session over tick time that
-ends at the tick where that run's clock first reaches the window end (or at the
-run's last event). Spark's session-window aggregation then emits each average
-once, exactly when its run passes the window, and a run's last windows close
-when it ends.
+and each (run, house, 6-hour window) group has as its event time the tick where
+that run's clock first reaches the window end (or the run's last event). Spark's
+aggregation then emits each average once, exactly when its run passes the window,
+and a run's last windows close when it ends. All readings of a group share that
+tick, so each task adds them up before the exchange.
 """
 
 from __future__ import annotations
@@ -121,12 +121,12 @@ def generated_averages(readings: DataFrame) -> DataFrame:
     ts_ms = F.unix_millis(F.col("ts"))
     start_ms = ts_ms - F.pmod(ts_ms, F.lit(WINDOW_MS))
     close = closing_index(start_ms + F.lit(WINDOW_MS), F.col("houses"), F.col("step_ms"), F.col("events"))
-    gap = F.concat(((close - F.col("event_index")) * F.lit(TICK_MS)).cast("string"), F.lit(" milliseconds"))
+    # The closing tick is event time under the watermark of the ticks.
+    closes = F.timestamp_millis(close * F.lit(TICK_MS)).alias("_closes", metadata=readings.schema["tick_time"].metadata)
     return (
         readings.withColumn("_start_ms", start_ms)
-        .withColumn("_gap", gap)
-        .select("run_id", "house_id", "_start_ms", "tick_time", "_gap", "power")
-        .transform(streaming_average, ["run_id", "house_id", "_start_ms"], F.session_window("tick_time", F.col("_gap")))
+        .select("run_id", "house_id", "_start_ms", closes, "power")
+        .transform(streaming_average, ["run_id", "house_id", "_start_ms"], F.col("_closes"))
         .select(
             "run_id",
             "house_id",
