@@ -233,6 +233,32 @@ def test_endless_runs_of_any_size_raise_alerts(spark, scratch_dir):
     assert {r.run_id for r in alerts.select("run_id").distinct().collect()} == {1, 2}
 
 
+def test_a_window_is_averaged_once_its_last_reading_is_there(spark, scratch_dir):
+    """Micro-batches of odd sizes, one of them repeated; the runs are made up."""
+    from wattrise.sources.generator import synthetic_readings
+    from wattrise.streaming.generator import ClosingAverages, generated_averages, tick_readings
+
+    schema = "run_id long, preset string, houses int, events long, random_key long, parallelism int, requested_at timestamp"
+    rows = [(1, "hourly", 10, 500, 5, None, None), (2, "half_hourly", 40, 900, 6, None, None), (3, "ramp", None, 7, 7, None, None)]
+    runs = spark.createDataFrame(rows, schema)
+
+    def ticks(first, end):
+        return spark.range(first, end).select(F.col("id").alias("event_index"), F.timestamp_millis(F.col("id") * 1000).alias("tick_time"))
+
+    closing = ClosingAverages(runs, scratch_dir)
+    for batch, (first, end) in enumerate([(0, 49), (49, 50), (50, 700), (700, 900)]):
+        closing(ticks(first, end), batch)
+        closing(ticks(first, end), batch)
+    first = spark.read.parquet(f"{scratch_dir}/averages/batch-000000000000")
+    assert {r.run_id for r in first.collect()} == {3}
+    # The first hourly window lacks 00:00, so its five rounds end with tick 49.
+    assert spark.read.parquet(f"{scratch_dir}/averages/batch-000000000001").where("run_id = 1").count() == 10
+    found = spark.read.parquet(f"{scratch_dir}/averages/batch-*")
+    expected = generated_averages(tick_readings(ticks(0, 900), runs))
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert synthetic_readings(runs).count() == 1407
+
+
 def test_a_stopped_export_resumes_in_its_folder(spark, scratch_dir):
     from conftest import data_dir
     from wattrise.sources.tables import read_readings

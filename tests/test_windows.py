@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from fractions import Fraction
 
 import pytest
@@ -131,3 +132,14 @@ def test_any_aggregate_of_a_window(spark):
     table = spark.createDataFrame(rows, READINGS).withColumn("ts", F.timestamp_millis("event_ms"))
     peaks = tumbling_average(table, aggregate=F.max("power")).orderBy("window_start").collect()
     assert [r.avg_power for r in peaks] == [7.0, 3.0]
+
+
+def test_means_divided_in_place_equal_those_of_any_bands(spark):
+    from wattrise.functions.mean import band_sums, mean_of_ordinary_sums, mean_of_sums
+
+    rng = random.Random(7)
+    rows = [(k % 500, rng.choice((-1, 1, 1)) * rng.random() * 2.0 ** rng.randint(-26, 28)) for k in range(4000)]
+    rows += [(500, 0.0), (501, 0.1), (501, -0.1), (502, -1e-8), (503, 2.0**28 - 1), (504, 3e-8), (504, -2.0**27)]
+    sums = band_sums(spark.createDataFrame(rows, "k long, v double"), ["k"], "v").where("_band = 0")
+    expected = {r.k: r.m for r in mean_of_sums(sums, ["k"], "m").collect()}
+    assert {r.k: r.m for r in mean_of_ordinary_sums(sums, ["k"], "m").collect()} == expected and len(expected) == 505

@@ -13,12 +13,11 @@ most twice as many pairs as it gives readings, however few runs outlast the othe
 
 Windows per run: every run keeps its own clock (a half-hourly run with many
 households advances slowly, an hourly run quickly), so one event-time watermark
-cannot close windows for all of them. Instead the watermark is on tick time,
-and each (run, house, 6-hour window) group has as its event time the tick where
-that run's clock first reaches the window end (or the run's last event). Spark's
-aggregation then emits each average once, exactly when its run passes the window,
-and a run's last windows close when it ends. All readings of a group share that
-tick, so each task adds them up before the exchange.
+cannot close windows for all of them. Instead each window closes at the tick where
+its run's clock first reaches the window end, or at the run's end. Most windows open and
+close within one micro-batch. :class:`ClosingAverages` therefore adds up the readings of
+each micro-batch as a table, writes the averages of the windows that have closed, and
+carries only the sums of those still open.
 """
 
 from __future__ import annotations
@@ -31,10 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wattrise.operators.windows import streaming_average
+from wattrise.functions.mean import added_sums, digit_rows, mean_of_ordinary_sums, mean_of_sums
 from wattrise.session import ensure_utc, scratch_root
-from wattrise.sinks.files import make_dirs
-from wattrise.sinks.streams import append_to_folder
+from wattrise.sinks.files import committed, make_dirs, publish
+from wattrise.sinks.streams import append_to_folder, start
 from wattrise.sources.tables import read_runs
 from wattrise.sources.generator import BASE_MS, random_power, reading_time, valid_runs
 from wattrise.streaming.pipeline import alerts_schema, averages_schema, rising_alert_stream
@@ -93,8 +92,12 @@ def generated_stream(spark: SparkSession, runs: DataFrame, rows_per_second: int)
     A tick yields the reading of that index in every run that still goes on. Runs may be
     of any length, up to one that never ends.
     """
-    pairs = tick_run_pairs(tick_stream(spark, rows_per_second), runs)
-    joined = pairs.where(F.col("event_index") < F.col("events"))
+    return tick_readings(tick_stream(spark, rows_per_second), runs)
+
+
+def tick_readings(ticks: DataFrame, runs: DataFrame) -> DataFrame:
+    """The readings that some ticks yield, on a stream of ticks or a table."""
+    joined = tick_run_pairs(ticks, runs).where(F.col("event_index") < F.col("events"))
     i = F.col("event_index")
     power = F.when(F.col("preset") == "ramp", (i * 2).cast("double")).otherwise(random_power(F.col("random_key"), i))
     return joined.select(
@@ -116,27 +119,70 @@ def closing_index(window_end_ms: Column, houses: Column, step_ms: Column, events
     return F.least(houses * (rounds - 1), events)
 
 
-def generated_averages(readings: DataFrame) -> DataFrame:
-    """6-hour averages per run and house, each emitted when its run passes the window."""
+#: A window of a household; all its readings name the same closing tick.
+WINDOW_KEYS = ["run_id", "house_id", "_start_ms", "_closes"]
+
+
+def window_sums(readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Exact sums of the readings by :data:`WINDOW_KEYS`, added to ``earlier`` sums where given."""
     ts_ms = F.unix_millis(F.col("ts"))
     start_ms = ts_ms - F.pmod(ts_ms, F.lit(WINDOW_MS))
-    close = closing_index(start_ms + F.lit(WINDOW_MS), F.col("houses"), F.col("step_ms"), F.col("events"))
-    # The closing tick is event time under the watermark of the ticks.
-    closes = F.timestamp_millis(close * F.lit(TICK_MS)).alias("_closes", metadata=readings.schema["tick_time"].metadata)
-    return (
-        readings.withColumn("_start_ms", start_ms)
-        .select("run_id", "house_id", "_start_ms", closes, "power")
-        .transform(streaming_average, ["run_id", "house_id", "_start_ms"], F.col("_closes"))
-        .select(
-            "run_id",
-            "house_id",
-            F.timestamp_millis("_start_ms").alias("window_start"),
-            F.timestamp_millis(F.col("_start_ms") + F.lit(WINDOW_MS)).alias("window_end"),
-            "avg_power",
-        )
+    closes = closing_index(start_ms + F.lit(WINDOW_MS), F.col("houses"), F.col("step_ms"), F.col("events"))
+    rows = readings.select("run_id", "house_id", start_ms.alias("_start_ms"), closes.alias("_closes"), "power")
+    sums = digit_rows(rows, "power").drop("power")
+    return added_sums(sums if earlier is None else sums.unionByName(earlier), WINDOW_KEYS)
+
+
+def averages_of_sums(sums: DataFrame, ordinary: bool = False) -> DataFrame:
+    """The 6-hour averages that :func:`window_sums` come to; ``ordinary`` sums are all of band 0."""
+    means = mean_of_ordinary_sums if ordinary else mean_of_sums
+    return means(sums, WINDOW_KEYS).select(
+        "run_id",
+        "house_id",
+        F.timestamp_millis("_start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("_start_ms") + F.lit(WINDOW_MS)).alias("window_end"),
+        "avg_power",
     )
 
 
+def generated_averages(readings: DataFrame) -> DataFrame:
+    """6-hour averages per run and house over a table of generated readings."""
+    return averages_of_sums(window_sums(readings))
+
+
+class ClosingAverages:
+    """``foreachBatch`` function on ticks: 6-hour averages, each written once, when its run passes the window.
+
+    For micro-batch ``k`` it writes ``open/batch-k``, the sums of the windows still open, and
+    then ``averages/batch-k``. Each folder appears only once it is complete and is never
+    rewritten, so a micro-batch that Spark repeats after a stop leaves nothing out or twice.
+    """
+
+    def __init__(self, runs: DataFrame, out_dir: str) -> None:
+        self.runs = runs
+        self.out_dir = out_dir
+
+    def _path(self, kind: str, batch_id: int) -> str:
+        return f"{self.out_dir}/{kind}/batch-{batch_id:012d}"
+
+    def __call__(self, ticks: DataFrame, batch_id: int) -> None:
+        spark = ticks.sparkSession
+        if committed(spark, self._path("averages", batch_id)):
+            return
+        earlier = spark.read.parquet(self._path("open", batch_id - 1)) if batch_id else None
+        passed = ticks.agg(F.max("event_index")).first()[0] + 1
+        # Neighbouring ticks in one task, so that it adds up most of a window before the exchange.
+        ticks = ticks.repartitionByRange(spark.sparkContext.defaultParallelism, "event_index")
+        sums = window_sums(tick_readings(ticks, self.runs), earlier).persist()
+        try:
+            publish(sums.where(F.col("_closes") > passed), self._path("open", batch_id))
+            closed = sums.where(F.col("_closes") <= passed)
+            ordinary = closed.where("_band != 0").isEmpty()
+            publish(averages_of_sums(closed, ordinary), self._path("averages", batch_id))
+        finally:
+            sums.unpersist()
+
+
 def ticks_read(query: StreamingQuery) -> int:
     """How many ticks a query has processed since its checkpoint began."""
     progress = query.lastProgress
@@ -192,9 +238,10 @@ ENDLESS = 2**63 - 1
 class GeneratedAlertJob:
     """The main job as deployed: generator stream to averages to alerts.
 
-    Outputs under ``out_dir``: ``readings`` (the generated stream), ``averages``
-    and ``alerts`` (Parquet file sinks), each query with its own checkpoint. A job
-    on the same folder, with the same runs and rate, goes on where the last one stopped.
+    Outputs under ``out_dir``: ``readings`` (the generated stream) and ``alerts`` (Parquet
+    file sinks), and ``averages`` (a folder for each micro-batch), each query with its own
+    checkpoint. A job on the same folder, with the same runs and rate, goes on where the
+    last one stopped.
     """
 
     def __init__(self, spark: SparkSession, runs: DataFrame, out_dir: str, rows_per_second: int = RATE) -> None:
@@ -206,15 +253,26 @@ class GeneratedAlertJob:
 
     def start(self, *outputs: str, interval: str = "1 second") -> dict[str, StreamingQuery]:
         """Start the queries that write the named outputs; they run until stopped."""
+        # The alerts query needs a folder before the first averages arrive.
+        make_dirs(self.spark, f"{self.out_dir}/averages/batch-start")
+        build = {"readings": self._readings, "averages": self._averages, "alerts": self._alerts}
+        return {name: build[name](interval) for name in outputs}
+
+    def _readings(self, interval: str) -> StreamingQuery:
         stream = generated_stream(self.spark, self.runs, self.rows_per_second)
-        make_dirs(self.spark, f"{self.out_dir}/averages")
-        averages = self.spark.readStream.schema(averages_schema(*GENERATED_KEYS)).parquet(f"{self.out_dir}/averages")
-        build = {
-            "readings": lambda: stream.select(*READINGS_STREAM_SCHEMA.names),
-            "averages": lambda: generated_averages(stream),
-            "alerts": lambda: rising_alert_stream(averages, *GENERATED_KEYS),
-        }
-        return {name: append_to_folder(build[name](), self.out_dir, name, interval) for name in outputs}
+        return append_to_folder(stream.select(*READINGS_STREAM_SCHEMA.names), self.out_dir, "readings", interval)
+
+    def _averages(self, interval: str) -> StreamingQuery:
+        ticks = tick_stream(self.spark, self.rows_per_second)
+        writer = ticks.writeStream.foreachBatch(ClosingAverages(self.runs, self.out_dir))
+        return start(writer, ticks, f"{self.out_dir}/_checkpoints/averages", interval)
+
+    def _alerts(self, interval: str) -> StreamingQuery:
+        averages = self.spark.readStream.schema(averages_schema(*GENERATED_KEYS)).parquet(self._folder("averages"))
+        return append_to_folder(rising_alert_stream(averages, *GENERATED_KEYS), self.out_dir, "alerts", interval)
+
+    def _folder(self, output: str) -> str:
+        return f"{self.out_dir}/averages/batch-*" if output == "averages" else f"{self.out_dir}/{output}"
 
     def run(self, *outputs: str, ticks: int | None = None) -> None:
         """Write the named outputs up to a tick, by default until every run has ended.
@@ -240,7 +298,7 @@ class GeneratedAlertJob:
             "averages": averages_schema(*GENERATED_KEYS),
             "alerts": alerts_schema(*GENERATED_KEYS),
         }
-        return self.spark.read.schema(schemas[output]).parquet(f"{self.out_dir}/{output}")
+        return self.spark.read.schema(schemas[output]).parquet(self._folder(output))
 
 
 def synthetic_readings_stream(
